@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from clicklens.operators.actions import explode_category_events
 from clicklens.operators.ranking import top_k
 
-CATEGORY_ORDER = [
-    F.col("click_count").desc(),
-    F.col("order_count").desc(),
-    F.col("pay_count").desc(),
-    F.col("category_id").asc(),
-]
+def category_order() -> list:
+    """Clicks, orders, payments, all descending, then ascending id: a total order."""
+    return [
+        F.col("click_count").desc(),
+        F.col("order_count").desc(),
+        F.col("pay_count").desc(),
+        F.col("category_id").asc(),
+    ]
 
 
 def kind_counts(events: DataFrame, key: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +44,7 @@ def category_scorecard(actions: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def top_categories(scorecard: DataFrame, k: int = 10, keys: Sequence[str] = ()) -> DataFrame:
     """The ``k`` hottest categories (per ``keys``): by clicks, orders, payments, then ascending id."""
-    ranked = top_k(scorecard, k, CATEGORY_ORDER, partition=keys)
+    ranked = top_k(scorecard, k, category_order(), partition=keys)
     return ranked.select(*keys, "rank", "category_id", "click_count", "order_count", "pay_count")
 
 
@@ -72,9 +74,6 @@ def session_category_clicks(actions: DataFrame, keys: Sequence[str] = ()) -> Dat
     )
 
 
-SESSION_ORDER = [F.col("click_count").desc(), F.col("session_id").asc()]
-
-
 def top_sessions(
     clicks: DataFrame,
     k: int = 10,
@@ -90,7 +89,7 @@ def top_sessions(
     if categories is not None:
         wanted = categories.select(*keys, "category_id").distinct()
         clicks = clicks.join(F.broadcast(wanted), [*keys, "category_id"], "left_semi")
-    ranked = top_k(clicks, k, SESSION_ORDER, partition=[*keys, "category_id"])
+    ranked = top_k(clicks, k, [F.col("click_count").desc(), F.col("session_id").asc()], partition=[*keys, "category_id"])
     return ranked.select(*keys, "category_id", "rank", "session_id", "click_count")
 
 
