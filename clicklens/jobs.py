@@ -321,12 +321,14 @@ def task_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     for i in range(0, len(tasks), MAX_TASKS_PER_PASS):
         batch = tasks[i : i + MAX_TASKS_PER_PASS]
         tc = build_task_cohorts(spark, read_actions(spark, base_dir), read_users(spark, base_dir), batch)
-        n_sessions = tc.cohort.groupBy("task_id").agg(F.count(F.lit(1)).alias("sessions"))
-        n_actions = tc.cohort_actions().groupBy("task_id").agg(F.count(F.lit(1)).alias("actions"))
+        # A session's step count is the number of its in-range rows, so the
+        # cohort's actions are the sum of its sessions' steps.
+        sizes = tc.cohort.groupBy("task_id").agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("step_length").alias("actions")
+        )
         ids = rep.task_ids_frame(spark, batch)
         results.append(
-            ids.join(n_sessions, "task_id", "left")
-            .join(n_actions, "task_id", "left")
+            ids.join(sizes, "task_id", "left")
             .select(
                 "task_id",
                 F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),

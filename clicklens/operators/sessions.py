@@ -133,3 +133,56 @@ def hourly_session_starts(sessions: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
+
+
+# Columns of a per-(session, day) partial rollup, mergeable into a full rollup.
+PARTIAL_COLUMNS = ["user_id", "start_time", "end_time", "step_length", "search_keywords", "click_category_ids"]
+
+
+def session_day_partials(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Partial rollups per (session, stored day): the rollup's pieces before the duration.
+
+    Sessions are cut only at day bounds (by the stored ``date``), so the
+    rollup of any set of days is the merge of these partials; a day that
+    cannot be read is a partial of its own with a null ``date``.
+    """
+    keys = list(keys)
+    return (
+        actions.where(F.col("session_id").isNotNull())
+        .groupBy(*keys, "session_id", "date")
+        .agg(
+            F.max("user_id").alias("user_id"),
+            F.min("action_time").alias("start_time"),
+            F.max("action_time").alias("end_time"),
+            F.count(F.lit(1)).alias("step_length"),
+            F.collect_set("search_keyword").alias("search_keywords"),
+            F.collect_set("click_category_id").alias("click_category_ids"),
+        )
+    )
+
+
+def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Merge partial rollups into one session row per ``keys`` + session_id.
+
+    Times widen, steps add up, user ids take the largest, the two sets unite.
+    """
+    keys = list(keys)
+    merged = partials.groupBy(*keys, "session_id").agg(
+        F.max("user_id").alias("user_id"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("step_length").cast("bigint").alias("step_length"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("search_keywords")))).alias("search_keywords"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("click_category_ids")))).alias("click_category_ids"),
+    )
+    return merged.select(
+        *keys,
+        "session_id",
+        "user_id",
+        "start_time",
+        "end_time",
+        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("visit_length"),
+        "step_length",
+        "search_keywords",
+        "click_category_ids",
+    )

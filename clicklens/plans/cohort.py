@@ -1,25 +1,35 @@
 """From analysis requests to cohorts: the sessions each request asks about, and their actions.
 
-Several requests are served by one pass over the action log. Each raw row is
-tagged with the ids of the requests whose date range holds it (a literal
-array of at most one entry per request, evaluated inside the scan's codegen
-stage), so the log is read once however many requests run. Everything
-downstream is keyed by ``task_id``: the rollup, the user join, the filters
-and every report. A single request additionally gets its date range as a
-literal filter that Spark pushes into the parquet scan.
+A batch of requests is served by one pass over the action log:
+
+1. The raw rows are filtered to the union of the requests' date ranges (a
+   literal predicate Spark pushes into the parquet scan) and typed.
+2. They are rolled up once per (session, stored day) and, separately, counted
+   per (session, day, category). Both are aggregations with map-side combine.
+3. Each partial is tagged with the ids of the requests whose range holds its
+   day (a literal array, at most one entry per request) and merged per
+   (request, session). Only these compact partials are replicated across
+   overlapping requests, never the action rows.
+4. Sessions join the user dimension and each request's filters keep its
+   cohort, keyed by ``task_id`` from here on.
+
+Sessions are cut at the range bounds by the stored ``date`` only, exactly as
+when the rows themselves are filtered, so the merge of a request's day
+partials equals the rollup of its in-range rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.operators.actions import date_range_condition, normalize_actions
-from clicklens.operators.sessions import join_session_user, session_rollup
+from clicklens.operators.actions import date_range_condition, explode_category_events, normalize_actions
+from clicklens.operators.categories import kind_counts
+from clicklens.operators.sessions import join_session_user, merge_session_partials, session_day_partials
 from clicklens.plans.tasks import TASK_PARAM_COLUMNS, TaskParams, params_frame
 from clicklens.schemas import ACTION_COLUMNS
 
@@ -28,26 +38,52 @@ from clicklens.schemas import ACTION_COLUMNS
 MAX_TASKS_PER_PASS = 64
 
 
-def tag_task_actions(raw: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
-    """Raw action rows paired with every request whose date range holds them (``task_id`` first).
+def _in_range(day: Column, task: TaskParams) -> Column:
+    """A typed stored day inside the request's range; any day, null included, when it has none."""
+    if task.start_date is None and task.end_date is None:
+        return F.lit(True)
+    cond = day.isNotNull()
+    if task.start_date is not None:
+        cond = cond & (day >= F.lit(task.start_date))
+    if task.end_date is not None:
+        cond = cond & (day <= F.lit(task.end_date))
+    return cond
 
-    A row in the range of several requests appears once per request; a row in
-    none is dropped. Bounds are tested on the stored ``date`` only.
-    """
-    if not tasks:
-        raise ValueError("no tasks given")
+
+def _task_ids_for_day(day: Column, tasks: Sequence[TaskParams]) -> Column:
+    """The ids of the requests whose range holds ``day``, as a literal-driven array."""
+    ids = F.array(*[F.when(_in_range(day, t), F.lit(t.task_id).cast("bigint")) for t in tasks])
+    return F.array_compact(ids)
+
+
+def tag_tasks(df: DataFrame, tasks: Sequence[TaskParams], day: str = "date") -> DataFrame:
+    """Rows of ``df`` paired with every request whose range holds their typed ``day`` (``task_id`` first)."""
     if len(tasks) == 1:
         t = tasks[0]
-        return raw.where(date_range_condition(F.col("date"), t.start_date, t.end_date)).select(
-            F.lit(t.task_id).cast("bigint").alias("task_id"), *ACTION_COLUMNS
-        )
-    ids = F.array(
-        *[
-            F.when(date_range_condition(F.col("date"), t.start_date, t.end_date), F.lit(t.task_id).cast("bigint"))
-            for t in tasks
-        ]
-    )
-    return raw.select(F.explode(F.array_compact(ids)).alias("task_id"), *ACTION_COLUMNS)
+        return df.where(_in_range(F.col(day), t)).select(F.lit(t.task_id).cast("bigint").alias("task_id"), "*")
+    return df.select(F.explode(_task_ids_for_day(F.col(day), tasks)).alias("task_id"), "*")
+
+
+def day_in_task_range(day: Column, task_id: Column, tasks: Sequence[TaskParams]) -> Column:
+    """True when ``day`` lies in the range of the request ``task_id`` (one of ``tasks``)."""
+    if len(tasks) == 1:
+        return _in_range(day, tasks[0])
+    return F.array_contains(_task_ids_for_day(day, tasks), task_id)
+
+
+def scan_for_tasks(raw: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Raw rows in the union of the requests' ranges; the predicate reaches the parquet scan."""
+    if any(t.start_date is None and t.end_date is None for t in tasks):
+        return raw
+    cond = F.lit(False)
+    for t in tasks:
+        cond = cond | date_range_condition(F.col("date"), t.start_date, t.end_date)
+    return raw.where(cond)
+
+
+def tag_task_actions(raw: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Typed action rows paired with every request whose range holds their stored day."""
+    return tag_tasks(normalize_actions(scan_for_tasks(raw, tasks)), tasks)
 
 
 def _cohort_condition(get: Callable[[str], Column | None]) -> Column:
@@ -103,34 +139,74 @@ def task_filter_columns() -> Column:
 
 @dataclass
 class TaskCohorts:
-    """The in-range actions, sessions and cohorts of a batch of requests, keyed by task_id."""
+    """Sessions, cohorts and cohort category counts of a batch of requests, keyed by task_id."""
 
     tasks: list[TaskParams]
-    actions: DataFrame
+    typed: DataFrame
     sessions: DataFrame
     cohort: DataFrame
+    category_partials: DataFrame
+    _persisted: list[DataFrame] = field(default_factory=list)
+    _category_counts: DataFrame | None = None
 
     def cohort_actions(self) -> DataFrame:
-        """Every in-range typed action of a cohort session; repeats kept, none multiplied.
+        """Every in-range typed action of a cohort session (``task_id`` first); repeats kept."""
+        keys = self.cohort.select("task_id", "session_id")
+        return tag_tasks(self.typed, self.tasks).join(keys, ["task_id", "session_id"], "left_semi")
 
-        A left semi join on (task_id, session_id); adaptive execution picks a
-        broadcast when the cohort turns out small and splits skewed partitions.
+    def actions_of(self, chosen: DataFrame) -> DataFrame:
+        """In-range typed actions of a bounded set of ``(task_id, session_id)`` pairs.
+
+        The set is broadcast: rows are first cut to its session ids, so only
+        the chosen sessions' rows are paired with overlapping requests.
         """
-        keys = self.cohort.select("task_id", "session_id")
-        return self.actions.join(keys, ["task_id", "session_id"], "left_semi")
+        chosen = chosen.select("task_id", "session_id").distinct()
+        ids = chosen.select("session_id").distinct()
+        rows = self.typed.join(F.broadcast(ids), "session_id", "left_semi")
+        return tag_tasks(rows, self.tasks).join(F.broadcast(chosen), ["task_id", "session_id"], "left_semi")
+
+    def cohort_category_counts(self) -> DataFrame:
+        """(task_id, session_id, category_id) with click, order and pay counts over in-range cohort actions.
+
+        The per-(session, day, category) counts join the cohort's
+        (task_id, session_id) pairs on the session, so only cohort sessions
+        are paired with their requests; days outside a request's range drop.
+        """
+        if self._category_counts is not None:
+            return self._category_counts
+        pairs = self.cohort.select("task_id", "session_id")
+        joined = self.category_partials.join(pairs, "session_id", "inner")
+        counted = joined.where(day_in_task_range(F.col("date"), F.col("task_id"), self.tasks))
+        return counted.groupBy("task_id", "session_id", "category_id").agg(
+            F.sum("click_count").cast("bigint").alias("click_count"),
+            F.sum("order_count").cast("bigint").alias("order_count"),
+            F.sum("pay_count").cast("bigint").alias("pay_count"),
+        )
 
     def persist(self) -> "TaskCohorts":
-        """Keep the shared frames for the several reports read from them.
+        """Keep the frames that several reports read.
 
         Memory and disk: blocks lost with an executor are rebuilt from lineage.
         """
-        self.actions.persist(StorageLevel.MEMORY_AND_DISK)
         self.cohort.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(self.cohort)
+        counts = self.cohort_category_counts()
+        counts.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(counts)
+        self._category_counts = counts
         return self
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist a frame read by several reports until :meth:`unpersist`."""
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
     def unpersist(self) -> None:
-        self.cohort.unpersist()
-        self.actions.unpersist()
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+        self._category_counts = None
 
 
 def build_task_cohorts(
@@ -139,10 +215,15 @@ def build_task_cohorts(
     users: DataFrame,
     tasks: Sequence[TaskParams],
 ) -> TaskCohorts:
-    """Typed in-range actions, per-request session rollups and the filtered cohorts."""
+    """Per-request sessions, cohorts and category counts for a batch of requests."""
     tasks = list(tasks)
-    actions = normalize_actions(tag_task_actions(raw_actions, tasks), keys=["task_id"])
-    sessions = session_rollup(actions, keys=["task_id"])
+    if not tasks:
+        raise ValueError("no tasks given")
+    typed = normalize_actions(scan_for_tasks(raw_actions, tasks))
+    partials = tag_tasks(session_day_partials(typed), tasks)
+    sessions = merge_session_partials(partials, keys=["task_id"])
+    events = explode_category_events(typed, keep=["date"]).where(F.col("session_id").isNotNull())
+    category_partials = kind_counts(events, "category_id", keys=["session_id", "date"])
     with_users = join_session_user(sessions, users, keys=["task_id"])
     if len(tasks) == 1:
         cohort = with_users.where(task_filter_literals(tasks[0]))
@@ -156,4 +237,20 @@ def build_task_cohorts(
             .where(task_filter_columns())
             .select(*with_users.columns)
         )
-    return TaskCohorts(tasks=tasks, actions=actions, sessions=sessions, cohort=cohort)
+    return TaskCohorts(
+        tasks=tasks, typed=typed, sessions=sessions, cohort=cohort, category_partials=category_partials
+    )
+
+
+__all__ = [
+    "ACTION_COLUMNS",
+    "MAX_TASKS_PER_PASS",
+    "TaskCohorts",
+    "build_task_cohorts",
+    "day_in_task_range",
+    "scan_for_tasks",
+    "tag_task_actions",
+    "tag_tasks",
+    "task_filter_columns",
+    "task_filter_literals",
+]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import join_ids
-from clicklens.operators.categories import category_scorecard, session_category_clicks, top_categories, top_sessions
+from clicklens.operators.categories import top_categories, top_sessions
 from clicklens.operators.sampling import hourly_sample_quota, sessions_per_hour, stratified_session_sample
 from clicklens.operators.stats import session_aggr_stat
 from clicklens.plans.cohort import MAX_TASKS_PER_PASS, TaskCohorts, build_task_cohorts
@@ -80,7 +80,11 @@ def task_stratified_sample(tc: TaskCohorts, n: int = 100, seed: str = "42") -> D
 
 def task_session_random_extract(tc: TaskCohorts, n: int = 100, seed: str = "42") -> DataFrame:
     """The sample as text: start time ``yyyy-MM-dd HH:mm:ss`` and comma-joined sorted lists."""
-    return task_stratified_sample(tc, n, seed).select(
+    return _random_extract_text(task_stratified_sample(tc, n, seed))
+
+
+def _random_extract_text(sample: DataFrame) -> DataFrame:
+    return sample.select(
         "task_id",
         "session_id",
         F.date_format("start_time", TIME_OUTPUT_FORMAT).alias("start_time"),
@@ -89,40 +93,48 @@ def task_session_random_extract(tc: TaskCohorts, n: int = 100, seed: str = "42")
     )
 
 
-def task_top10_category(tc: TaskCohorts, k: int = 10, cohort_actions: DataFrame | None = None) -> DataFrame:
-    """Per request, the ``k`` categories of its cohort's actions with the most clicks, orders, payments."""
-    actions = cohort_actions if cohort_actions is not None else tc.cohort_actions()
-    ranked = top_categories(category_scorecard(actions, keys=["task_id"]), k, keys=["task_id"])
+def _category_counts(tc: TaskCohorts, counts: DataFrame | None) -> DataFrame:
+    return counts if counts is not None else tc.cohort_category_counts()
+
+
+def task_top10_category(tc: TaskCohorts, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
+    """Per request, the ``k`` categories of its cohort's actions with the most clicks, orders, payments.
+
+    ``counts`` are the per-(request, session, category) counts of the cohort
+    (:meth:`TaskCohorts.cohort_category_counts`); they are summed per category.
+    """
+    per_session = _category_counts(tc, counts)
+    scorecard = per_session.groupBy("task_id", "category_id").agg(
+        F.sum("click_count").cast("bigint").alias("click_count"),
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("pay_count").cast("bigint").alias("pay_count"),
+    )
+    ranked = top_categories(scorecard, k, keys=["task_id"])
     return ranked.select("task_id", "category_id", "click_count", "order_count", "pay_count")
 
 
 def task_top10_session(
     tc: TaskCohorts,
     k: int = 10,
-    cohort_actions: DataFrame | None = None,
+    counts: DataFrame | None = None,
     top_category: DataFrame | None = None,
 ) -> DataFrame:
     """Per request and top category, the ``k`` cohort sessions that clicked it most."""
-    actions = cohort_actions if cohort_actions is not None else tc.cohort_actions()
-    categories = top_category if top_category is not None else task_top10_category(tc, k, actions)
-    ranked = top_sessions(session_category_clicks(actions, keys=["task_id"]), k, categories, keys=["task_id"])
+    per_session = _category_counts(tc, counts)
+    categories = top_category if top_category is not None else task_top10_category(tc, k, per_session)
+    clicks = per_session.where(F.col("click_count") > 0).select("task_id", "category_id", "session_id", "click_count")
+    ranked = top_sessions(clicks, k, categories, keys=["task_id"])
     return ranked.select("task_id", "category_id", "session_id", "click_count")
 
 
-def task_session_detail(
-    tc: TaskCohorts,
-    sample: DataFrame,
-    top_session: DataFrame,
-    cohort_actions: DataFrame | None = None,
-) -> DataFrame:
+def task_session_detail(tc: TaskCohorts, sample: DataFrame, top_session: DataFrame) -> DataFrame:
     """Every in-range action of a sampled or top session, each action row once.
 
     The chosen sessions are at most ``n + k * k`` per request, a bound that
-    makes the broadcast semi-join safe.
+    makes their broadcast safe; only their rows are read back from the log.
     """
-    actions = cohort_actions if cohort_actions is not None else tc.cohort_actions()
-    chosen = sample.select("task_id", "session_id").unionByName(top_session.select("task_id", "session_id")).distinct()
-    detail = actions.join(F.broadcast(chosen), ["task_id", "session_id"], "left_semi")
+    chosen = sample.select("task_id", "session_id").unionByName(top_session.select("task_id", "session_id"))
+    detail = tc.actions_of(chosen)
     return detail.select(
         "task_id",
         "user_id",
@@ -150,16 +162,25 @@ class ReportFrames:
         return {name: getattr(self, name) for name in RESULT_TABLES}
 
 
-def report_frames(spark: SparkSession, tc: TaskCohorts, n: int = 100, k: int = 10, seed: str = "42") -> ReportFrames:
-    """All five result frames from one set of cohorts (lazy; nothing runs yet)."""
-    actions = tc.cohort_actions()
-    top_cat = task_top10_category(tc, k, actions)
-    top_sess = task_top10_session(tc, k, actions, top_cat)
+def report_frames(
+    spark: SparkSession, tc: TaskCohorts, n: int = 100, k: int = 10, seed: str = "42", keep: bool = False
+) -> ReportFrames:
+    """All five result frames from one set of cohorts (lazy; nothing runs yet).
+
+    With ``keep``, the sample and the top lists, which the detail export reads
+    again, are persisted in ``tc``; they hold at most ``n + k + k * k`` rows
+    per request.
+    """
+    counts = tc.cohort_category_counts()
+    top_cat = task_top10_category(tc, k, counts)
+    top_sess = task_top10_session(tc, k, counts, top_cat)
     sample = task_stratified_sample(tc, n, seed)
+    if keep:
+        top_cat, top_sess, sample = tc.keep(top_cat), tc.keep(top_sess), tc.keep(sample)
     return ReportFrames(
         session_aggr_stat=task_session_aggr_stat(spark, tc),
-        session_random_extract=task_session_random_extract(tc, n, seed),
-        session_detail=task_session_detail(tc, sample, top_sess, actions),
+        session_random_extract=_random_extract_text(sample),
+        session_detail=task_session_detail(tc, sample, top_sess),
         top10_category=top_cat,
         top10_session=top_sess,
     )
@@ -195,12 +216,18 @@ def run_session_report(
     for batch in _chunks(list(tasks), MAX_TASKS_PER_PASS):
         tc = build_task_cohorts(spark, raw_actions, users, batch).persist()
         try:
-            frames = report_frames(spark, tc, n=n, k=k, seed=seed).as_dict()
+            frames = report_frames(spark, tc, n=n, k=k, seed=seed, keep=True).as_dict()
             per_table: dict[str, dict[int, int]] = {}
             for table, frame in frames.items():
                 if output_dir is not None:
                     path = write_task_partitions(frame, output_dir, table)
-                    written = spark.read.parquet(path).where(F.col("task_id").isin([t.task_id for t in batch]))
+                    # Read back under the frame's schema: a table with no rows yet has no files to infer from.
+                    written = (
+                        spark.read.schema(frame.schema)
+                        .parquet(path)
+                        .where(F.col("task_id").isin([t.task_id for t in batch]))
+                        .select(*frame.columns)
+                    )
                 else:
                     written = frame
                 if jdbc is not None:

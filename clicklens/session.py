@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
     # Result tables are partitioned by task_id; a rerun replaces only its own task.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Session rollups collect small keyword and category sets per session. The
+    # default switches the object hash aggregate to sorting after 128 keys per
+    # task; a larger bound keeps partial aggregation hash-based, and Spark still
+    # falls back to sorting (and spilling) beyond it.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     "spark.ui.enabled": "false",
 }
 
