@@ -407,3 +407,52 @@ def ingest_user_visit_action(spark: SparkSession, base_dir: str, output_dir: str
 
     out = output_dir or default_output_dir(spark)
     return ingest_actions(spark, read_actions(spark, base_dir), out)
+
+
+# ---------------------------------------------------------------- one-pass estimates
+
+
+def approx_sessions_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct sessions per clicked category."""
+    from clicklens.operators.approx import approx_sessions_per_category as run
+
+    return run(read_actions(spark, base_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active users per stored day."""
+    from clicklens.operators.approx import approx_daily_active_users as run
+
+    return run(typed_actions(spark, base_dir))
+
+
+def approx_visit_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile session duration per start day."""
+    from clicklens.operators.approx import approx_visit_length_quantiles as run
+
+    return run(sessions(spark, base_dir))
+
+
+def approx_top_keywords(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The most searched keywords with estimated counts, in one pass."""
+    from clicklens.operators.approx import approx_top_keywords as run
+
+    return run(read_actions(spark, base_dir), k)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def merge_session_rollup_by_date(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the log into a stored session table one day at a time; return the table."""
+    from clicklens.plans.incremental import merge_session_rollup_by_date as run
+
+    out = output_dir or default_output_dir(spark)
+    return run(spark, read_actions(spark, base_dir), out)
+
+
+def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partial rollups per (session, stored day), mergeable into any range's sessions."""
+    return ses.session_day_partials(typed_actions(spark, base_dir)).select(
+        "session_id", "date", *ses.PARTIAL_COLUMNS
+    )

@@ -364,3 +364,14 @@ SESSION_LENGTH_HISTOGRAM_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FROM ({SESSION_ROLLUP_SQL}) s WHERE {cond}) AS session_count"
     for name, cond in BUCKET_CONDITIONS
 )
+
+# The session table kept day by day equals the rollup of the rows with a readable day.
+MERGE_SESSION_ROLLUP_BY_DATE_SQL = session_rollup_sql(f"SELECT * FROM ({NORMALIZE_ACTIONS_SQL}) t WHERE date IS NOT NULL")
+
+SESSION_DAY_PARTIALS_SQL = f"""
+SELECT session_id, date, max(user_id) AS user_id, min(action_time) AS start_time, max(action_time) AS end_time,
+  count(*) AS step_length,
+  list_sort(list_distinct(list(search_keyword))) AS search_keywords,
+  list_sort(list_distinct(list(click_category_id))) AS click_category_ids
+FROM ({NORMALIZE_ACTIONS_SQL}) a WHERE session_id IS NOT NULL GROUP BY session_id, date
+"""

@@ -57,6 +57,7 @@ CASES = {
     "task_top10_session": R.TASK_TOP10_SESSION_SQL,
     "task_session_detail": R.TASK_SESSION_DETAIL_SQL,
     "task_cohort_sizes": R.TASK_COHORT_SIZES_SQL,
+    "session_day_partials": W.SESSION_DAY_PARTIALS_SQL,
 }
 
 DATASETS = ["odd", "sf0.001"]
