@@ -456,3 +456,80 @@ def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
     return ses.session_day_partials(typed_actions(spark, base_dir)).select(
         "session_id", "date", *ses.PARTIAL_COLUMNS
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_output(spark: SparkSession, base_dir: str, output_dir: str | None) -> str:
+    """Stream tables and state for one source live in their own folder, so two sources never share state."""
+    import hashlib
+
+    if output_dir:
+        return output_dir
+    tag = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(default_output_dir(spark), "streams", tag)
+
+
+def _action_source(base_dir: str) -> str:
+    from clicklens.sources.tables import ACTIONS_TABLE, table_path
+
+    return table_path(base_dir, ACTIONS_TABLE)
+
+
+def stream_session_rollup(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Session summaries maintained from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_session_rollup(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir))
+
+
+def stream_category_scorecard(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Running category scorecard from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_category_scorecard(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir))
+
+
+def stream_hourly_category_clicks(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clicks per category and event-time hour from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_hourly_category_clicks(
+        spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir)
+    )
+
+
+def stream_top_categories(spark: SparkSession, base_dir: str, k: int = 10, output_dir: str | None = None) -> DataFrame:
+    """Live top-k category board from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_top_categories(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir), k)
+
+
+def stream_session_length_histogram(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Session duration and step-count histogram from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_session_length_histogram(
+        spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir)
+    )
+
+
+def stream_task_session_aggr_stat(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """One request's bucket statistics from the action stream."""
+    from clicklens.streaming import jobs as streams
+
+    raw_tasks = read_tasks(spark, base_dir)
+    if task_id is None:
+        task_id = latest_runnable_task_id(raw_tasks)
+    task = get_task(parse_tasks(raw_tasks), task_id)
+    return streams.stream_task_session_aggr_stat(
+        spark,
+        _action_source(base_dir),
+        read_users(spark, base_dir),
+        task,
+        _stream_output(spark, base_dir, output_dir),
+    )

@@ -375,3 +375,17 @@ SELECT session_id, date, max(user_id) AS user_id, min(action_time) AS start_time
   list_sort(list_distinct(list(click_category_id))) AS click_category_ids
 FROM ({NORMALIZE_ACTIONS_SQL}) a WHERE session_id IS NOT NULL GROUP BY session_id, date
 """
+
+# Clicks per category and event-time hour over rows with a valid time.
+STREAM_HOURLY_CATEGORY_CLICKS_SQL = f"""
+SELECT date_trunc('hour', action_time) AS hour_start, click_category_id AS category_id, count(*) AS click_count
+FROM ({NORMALIZE_ACTIONS_SQL}) a
+WHERE click_category_id IS NOT NULL AND action_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# The streaming boards end equal to their batch counterparts.
+STREAM_SESSION_ROLLUP_SQL = SESSION_ROLLUP_SQL
+STREAM_CATEGORY_SCORECARD_SQL = CATEGORY_SCORECARD_SQL
+STREAM_TOP_CATEGORIES_SQL = TOP_CATEGORIES_SQL
+STREAM_SESSION_LENGTH_HISTOGRAM_SQL = SESSION_LENGTH_HISTOGRAM_SQL

@@ -182,3 +182,6 @@ SELECT task.task_id,
   (SELECT count(*) FROM cohort_actions a WHERE a.task_id = task.task_id) AS actions
 FROM task
 """
+
+# The streaming statistics of a request end equal to the batch ones.
+STREAM_TASK_SESSION_AGGR_STAT_SQL = TASK_SESSION_AGGR_STAT_SQL
