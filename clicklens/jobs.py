@@ -533,3 +533,11 @@ def stream_task_session_aggr_stat(
         task,
         _stream_output(spark, base_dir, output_dir),
     )
+
+
+def crawler_session_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every session with pace, user share and machine-made flags."""
+    from clicklens.operators.crawlers import crawler_session_flags as run
+
+    actions = typed_actions(spark, base_dir)
+    return run(actions, ses.session_rollup(actions))
