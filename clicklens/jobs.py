@@ -541,3 +541,36 @@ def crawler_session_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
     actions = typed_actions(spark, base_dir)
     return run(actions, ses.session_rollup(actions))
+
+
+# ---------------------------------------------------------------- cohort building blocks
+
+
+def distinct_categories(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """Categories clicked, ordered or paid for by one request's cohort."""
+    return rep.task_distinct_categories(_task_cohorts(spark, base_dir, task_id))
+
+
+def category_click_counts(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """Clicks per category over one request's cohort actions."""
+    return rep.task_category_kind_counts(_task_cohorts(spark, base_dir, task_id), "click")
+
+
+def category_order_counts(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """Ordered occurrences per category over one request's cohort actions."""
+    return rep.task_category_kind_counts(_task_cohorts(spark, base_dir, task_id), "order")
+
+
+def category_pay_counts(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """Paid occurrences per category over one request's cohort actions."""
+    return rep.task_category_kind_counts(_task_cohorts(spark, base_dir, task_id), "pay")
+
+
+def visit_length_histogram(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """One request's cohort sessions per duration bucket."""
+    return rep.task_length_histogram(spark, _task_cohorts(spark, base_dir, task_id), "visit_length")
+
+
+def step_length_histogram(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """One request's cohort sessions per step-count bucket."""
+    return rep.task_length_histogram(spark, _task_cohorts(spark, base_dir, task_id), "step_length")

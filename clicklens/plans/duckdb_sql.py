@@ -7,6 +7,7 @@ statements read single-quoted parameter objects after swapping the quotes.
 
 from __future__ import annotations
 
+from clicklens.schemas import STEP_LENGTH_BUCKETS, VISIT_LENGTH_BUCKETS
 from clicklens.operators.duckdb_sql import (
     CATEGORY_ORDER_SQL,
     _ids,
@@ -185,3 +186,26 @@ FROM task
 
 # The streaming statistics of a request end equal to the batch ones.
 STREAM_TASK_SESSION_AGGR_STAT_SQL = TASK_SESSION_AGGR_STAT_SQL
+
+DISTINCT_CATEGORIES_SQL = f"WITH {report_ctes(LATEST)} SELECT DISTINCT task_id, category_id FROM scorecard"
+
+CATEGORY_CLICK_COUNTS_SQL = f"WITH {report_ctes(LATEST)} SELECT task_id, category_id, click_count FROM scorecard WHERE click_count > 0"
+
+CATEGORY_ORDER_COUNTS_SQL = f"WITH {report_ctes(LATEST)} SELECT task_id, category_id, order_count FROM scorecard WHERE order_count > 0"
+
+CATEGORY_PAY_COUNTS_SQL = f"WITH {report_ctes(LATEST)} SELECT task_id, category_id, pay_count FROM scorecard WHERE pay_count > 0"
+
+
+def _histogram_sql(measure: str, buckets) -> str:
+    parts = []
+    for label, low, high in buckets:
+        cond = f"{measure} >= {low}" + (f" AND {measure} <= {high}" if high is not None else "")
+        parts.append(
+            f"SELECT task.task_id, '{label}' AS bucket, "
+            f"(SELECT count(*) FROM cohort c WHERE c.task_id = task.task_id AND {cond}) AS session_count FROM task"
+        )
+    return f"WITH {cohort_ctes(LATEST)} " + " UNION ALL ".join(parts)
+
+
+VISIT_LENGTH_HISTOGRAM_SQL = _histogram_sql("visit_length", VISIT_LENGTH_BUCKETS)
+STEP_LENGTH_HISTOGRAM_SQL = _histogram_sql("step_length", STEP_LENGTH_BUCKETS)

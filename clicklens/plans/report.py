@@ -246,3 +246,31 @@ def run_session_report(
         finally:
             tc.unpersist()
     return spark.createDataFrame(counts, "task_id bigint, table_name string, row_count bigint")
+
+
+def task_distinct_categories(tc: TaskCohorts) -> DataFrame:
+    """Per request, the categories its cohort clicked, ordered or paid for."""
+    return tc.cohort_category_counts().select("task_id", "category_id").distinct()
+
+
+def task_category_kind_counts(tc: TaskCohorts, kind: str) -> DataFrame:
+    """Per request, ``kind`` ('click', 'order' or 'pay') events per category, categories with none left out."""
+    column = f"{kind}_count"
+    counts = tc.cohort_category_counts().groupBy("task_id", "category_id").agg(
+        F.sum(column).cast("bigint").alias(column)
+    )
+    return counts.where(F.col(column) > 0)
+
+
+def task_length_histogram(spark: SparkSession, tc: TaskCohorts, measure: str) -> DataFrame:
+    """Per request, cohort sessions in each bucket of ``measure`` ('visit_length' or 'step_length'), zeros included."""
+    from clicklens.operators.stats import bucket_counts
+    from clicklens.schemas import STEP_LENGTH_BUCKETS, VISIT_LENGTH_BUCKETS
+
+    buckets = VISIT_LENGTH_BUCKETS if measure == "visit_length" else STEP_LENGTH_BUCKETS
+    counts = task_ids_frame(spark, tc.tasks).join(bucket_counts(tc.cohort, keys=["task_id"]), "task_id", "left")
+    rows = [
+        F.struct(F.lit(label).alias("bucket"), F.coalesce(F.col(f"{measure}_{label}"), F.lit(0)).cast("bigint").alias("session_count"))
+        for label, _, _ in buckets
+    ]
+    return counts.select("task_id", F.inline(F.array(*rows)))

@@ -58,6 +58,12 @@ CASES = {
     "task_session_detail": R.TASK_SESSION_DETAIL_SQL,
     "task_cohort_sizes": R.TASK_COHORT_SIZES_SQL,
     "session_day_partials": W.SESSION_DAY_PARTIALS_SQL,
+    "distinct_categories": R.DISTINCT_CATEGORIES_SQL,
+    "category_click_counts": R.CATEGORY_CLICK_COUNTS_SQL,
+    "category_order_counts": R.CATEGORY_ORDER_COUNTS_SQL,
+    "category_pay_counts": R.CATEGORY_PAY_COUNTS_SQL,
+    "visit_length_histogram": R.VISIT_LENGTH_HISTOGRAM_SQL,
+    "step_length_histogram": R.STEP_LENGTH_HISTOGRAM_SQL,
 }
 
 DATASETS = ["odd", "sf0.001"]
