@@ -574,3 +574,10 @@ def visit_length_histogram(spark: SparkSession, base_dir: str, task_id: int | No
 def step_length_histogram(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
     """One request's cohort sessions per step-count bucket."""
     return rep.task_length_histogram(spark, _task_cohorts(spark, base_dir, task_id), "step_length")
+
+
+def session_purchase_propensity(spark: SparkSession, base_dir: str, seed: str = "42") -> DataFrame:
+    """Every session scored for how likely it ends in a payment, with its train/test split."""
+    from clicklens.operators.propensity import session_purchase_propensity as run
+
+    return run(typed_actions(spark, base_dir), read_users(spark, base_dir), seed)
