@@ -581,3 +581,11 @@ def session_purchase_propensity(spark: SparkSession, base_dir: str, seed: str =
     from clicklens.operators.propensity import session_purchase_propensity as run
 
     return run(typed_actions(spark, base_dir), read_users(spark, base_dir), seed)
+
+
+def user_category_affinity(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per registered user, ``k`` categories they have not touched, ranked by learned affinity."""
+    from clicklens.operators.affinity import user_category_affinity as run
+
+    actions = typed_actions(spark, base_dir)
+    return run(actions, ses.session_rollup(actions), read_users(spark, base_dir), k)
