@@ -10,6 +10,7 @@ aggregation state, so a restarted query continues where it stopped.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -51,10 +52,16 @@ def read_action_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def state_location(spark: SparkSession, output_dir: str, name: str) -> str:
     """Where a stream keeps its offsets and state: below ``spark.checkpoint.dir`` when set,
-    else beside its output tables, on the same shared storage."""
+    else beside its output tables, on the same shared storage.
+
+    The state belongs to the tables it feeds, so its folder is named after
+    their location: a job writing elsewhere starts from the beginning
+    instead of resuming another output's offsets.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return os.path.join(root, "clicklens-streams", name)
+        tag = hashlib.sha1(os.path.abspath(output_dir).encode("utf-8")).hexdigest()[:16]
+        return os.path.join(root, "clicklens-streams", tag, name)
     return os.path.join(output_dir, "_checkpoints", name)
 
 

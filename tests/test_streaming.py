@@ -97,3 +97,10 @@ def test_task_session_aggr_stat_stream(spark, parts, odd_dir, tmp_path):
     )
     batch = task_session_aggr_stat(spark, build_task_cohorts(spark, read_actions(spark, odd_dir), users, [task]))
     assert spark_rows(final) == spark_rows(batch)
+
+
+def test_state_follows_the_output(spark, parts, typed, tmp_path):
+    src = _source(tmp_path, parts)
+    first = streams.stream_category_scorecard(spark, src, str(tmp_path / "one"))
+    second = streams.stream_category_scorecard(spark, src, str(tmp_path / "two"))
+    assert spark_rows(first) == spark_rows(second) == spark_rows(category_scorecard(typed))
