@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators.actions import date_range_condition, explode_category_events, normalize_actions
 from clicklens.operators.categories import kind_counts
-from clicklens.operators.sessions import join_session_user, merge_session_partials, session_day_partials
+from clicklens.operators.sessions import join_session_user, merge_session_partials, session_day_partials, session_rollup
 from clicklens.plans.tasks import TASK_PARAM_COLUMNS, TaskParams, params_frame
 from clicklens.schemas import ACTION_COLUMNS
 
@@ -176,7 +176,10 @@ class TaskCohorts:
             return self._category_counts
         pairs = self.cohort.select("task_id", "session_id")
         joined = self.category_partials.join(pairs, "session_id", "inner")
-        counted = joined.where(day_in_task_range(F.col("date"), F.col("task_id"), self.tasks))
+        # A single request's partials come from its own range already.
+        counted = joined if len(self.tasks) == 1 else joined.where(
+            day_in_task_range(F.col("date"), F.col("task_id"), self.tasks)
+        )
         return counted.groupBy("task_id", "session_id", "category_id").agg(
             F.sum("click_count").cast("bigint").alias("click_count"),
             F.sum("order_count").cast("bigint").alias("order_count"),
@@ -220,10 +223,18 @@ def build_task_cohorts(
     if not tasks:
         raise ValueError("no tasks given")
     typed = normalize_actions(scan_for_tasks(raw_actions, tasks))
-    partials = tag_tasks(session_day_partials(typed), tasks)
-    sessions = merge_session_partials(partials, keys=["task_id"])
     events = explode_category_events(typed, keep=["date"]).where(F.col("session_id").isNotNull())
-    category_partials = kind_counts(events, "category_id", keys=["session_id", "date"])
+    if len(tasks) == 1:
+        # The scan already holds exactly the request's range: one rollup, no day partials to merge.
+        task_key = F.lit(tasks[0].task_id).cast("bigint").alias("task_id")
+        sessions = session_rollup(typed).select(task_key, "*")
+        category_partials = kind_counts(events, "category_id", keys=["session_id"]).withColumn(
+            "date", F.lit(None).cast("date")
+        )
+    else:
+        partials = tag_tasks(session_day_partials(typed), tasks)
+        sessions = merge_session_partials(partials, keys=["task_id"])
+        category_partials = kind_counts(events, "category_id", keys=["session_id", "date"])
     with_users = join_session_user(sessions, users, keys=["task_id"])
     if len(tasks) == 1:
         cohort = with_users.where(task_filter_literals(tasks[0]))
