@@ -46,9 +46,10 @@ def ingest_actions(spark: SparkSession, raw: DataFrame, output_dir: str) -> Data
     stored_path = os.path.join(output_dir, ACTIONS_TABLE)
     (
         typed.where(F.col("session_id").isNotNull())
-        # One writer per day partition keeps the file count per day small;
-        # adaptive execution splits a day that is far larger than the rest.
-        .repartition("date")
+        # Rebalancing by day keeps the file count per day small, and adaptive
+        # execution splits a day far larger than the rest over several writers
+        # (a plain repartition would give such a day one task).
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
