@@ -15,6 +15,7 @@ stopped at any point resumes at the first day not yet merged everywhere.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +116,7 @@ def merge_day(spark: SparkSession, raw_actions: DataFrame, day: date, table_path
     )
     # The rows to write are read from the table itself; cutting the lineage
     # first lets the overwrite replace the partitions they came from.
-    out = _materialize(spark, merged, table_path.rstrip("/") + "_staging")
+    out = _materialize(spark, merged, f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -13,7 +13,8 @@ from clicklens.plans.report import report_frames, task_stratified_sample
 from clicklens.plans.tasks import TaskParams
 from clicklens.schemas import ACTION_SCHEMA, USER_SCHEMA
 
-# (session, user, action_time, keyword, click, order, pay); the day is that of the time.
+# Made-up log for the test: (session, user, action_time, keyword, click, order, pay);
+# the day is that of the time.
 LOG = [
     ("s1", 1, "2024-01-01 5:00:00", "hotpot", None, None, None),
     ("s1", 1, "2024-01-01 5:00:01", "pot", None, None, None),
@@ -28,6 +29,7 @@ LOG = [
     ("s5", 99, "2024-01-02 10:00:00", None, 12, None, None),
 ]
 
+# Made-up users for the test.
 USERS = [
     (1, "u1", "n1", 12, "p1", "city1", "male"),
     (2, "u2", "n2", 30, "p2", "city2", "female"),

@@ -9,6 +9,7 @@ import pytest
 from clicklens.plans.tasks import get_task, latest_runnable_task_id, load_session_tasks
 from clicklens.schemas import TASK_SCHEMA
 
+# Made-up request parameters for the test, including broken and oddly quoted ones.
 PARAMS = {
     1: '{"startDate": "2026-03-05", "endDate": "2026-03-25", "startAge": "12", "endAge": "50", "sex": "male"}',
     2: "{'startDate':'2026-03-05','endDate':'2026-03-25','sex':'male','startAge':'12','endAge':'50'}",
