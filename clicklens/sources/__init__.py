@@ -3,9 +3,10 @@
 from clicklens.sources.tables import (
     read_actions,
     read_tasks,
+    read_tasks_jdbc,
     read_users,
     scan_catalog_table,
     table_path,
 )
 
-__all__ = ["read_actions", "read_tasks", "read_users", "scan_catalog_table", "table_path"]
+__all__ = ["read_actions", "read_tasks", "read_tasks_jdbc", "read_users", "scan_catalog_table", "table_path"]

@@ -47,3 +47,15 @@ def read_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """A table by name from the session catalog: a temp view, or a Hive or other catalog table."""
     return spark.table(name)
+
+
+def read_tasks_jdbc(
+    spark: SparkSession, url: str, table: str = TASKS_TABLE, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The analysis requests from a relational table, cast to the fixed request schema.
+
+    Request tables are small, so one JDBC partition reads them; lookups by id
+    are pushed to the database as a WHERE clause by Spark's JDBC source.
+    """
+    df = spark.read.jdbc(url, table, properties=properties or {})
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TASK_SCHEMA.fields])
