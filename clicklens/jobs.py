@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import keywords as kw
-from clicklens.operators import sampling as smp
 from clicklens.operators import sessions as ses
 from clicklens.operators import stats as st
 from clicklens.plans import report as rep

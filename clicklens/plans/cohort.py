@@ -31,7 +31,6 @@ from clicklens.operators.actions import date_range_condition, explode_category_e
 from clicklens.operators.categories import kind_counts
 from clicklens.operators.sessions import join_session_user, merge_session_partials, session_day_partials, session_rollup
 from clicklens.plans.tasks import TASK_PARAM_COLUMNS, TaskParams, params_frame
-from clicklens.schemas import ACTION_COLUMNS
 
 # Requests served by one pass; more are processed in further passes. The
 # literal array of request ids and the broadcast parameter table stay small.
@@ -254,7 +253,6 @@ def build_task_cohorts(
 
 
 __all__ = [
-    "ACTION_COLUMNS",
     "MAX_TASKS_PER_PASS",
     "TaskCohorts",
     "build_task_cohorts",
