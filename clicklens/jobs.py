@@ -446,8 +446,8 @@ def merge_session_rollup_by_date(spark: SparkSession, base_dir: str, output_dir:
     """Merge the log into a stored session table one day at a time; return the table."""
     from clicklens.plans.incremental import merge_session_rollup_by_date as run
 
-    out = output_dir or default_output_dir(spark)
-    return run(spark, read_actions(spark, base_dir), out)
+    # The stored table is state of one action log: by default it lives in that log's own folder.
+    return run(spark, read_actions(spark, base_dir), _stream_output(spark, base_dir, output_dir))
 
 
 def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -461,7 +461,7 @@ def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_output(spark: SparkSession, base_dir: str, output_dir: str | None) -> str:
-    """Stream tables and state for one source live in their own folder, so two sources never share state."""
+    """Stateful tables of one source live in their own folder, so two sources never share state."""
     import hashlib
 
     if output_dir:
