@@ -7,7 +7,9 @@ command line alike. ``base_dir`` holds ``user_visit_action.parquet``,
 that store a table write below ``output_dir`` (see
 :func:`clicklens.session.default_output_dir`) and return the stored table.
 Request-based jobs take a ``task_id``; without one they run the most recently
-created runnable session-analysis request.
+created runnable session-analysis request. Without ``output_dir``, each
+source folder gets its own output folder (named by a hash of its path), so
+tables and state of different action logs never mix.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def explode_category_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_actions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the action log without exact repeats and return the stored table."""
-    out = output_dir or default_output_dir(spark)
+    out = _source_output(spark, base_dir, output_dir)
     path = write_table(act.dedupe_actions(read_actions(spark, base_dir)), out, "user_visit_action_dedup")
     return spark.read.parquet(path).select(*ACTION_COLUMNS)
 
@@ -355,7 +357,7 @@ def session_report(
     if task_id is None:
         task_id = latest_runnable_task_id(raw_tasks)
     task = get_task(load_session_tasks(spark, base_dir), task_id)
-    out = output_dir or (None if jdbc else os.path.join(default_output_dir(spark), "session_report"))
+    out = output_dir or (None if jdbc else os.path.join(_source_output(spark, base_dir, None), "session_report"))
     counts = rep.run_session_report(
         spark, read_actions(spark, base_dir), read_users(spark, base_dir), [task], out, jdbc, n, k, seed
     )
@@ -377,7 +379,7 @@ def session_report_all_tasks(
     ``rejected_tasks`` table beside the results and are not run.
     """
     typed = load_session_tasks(spark, base_dir)
-    out = output_dir or os.path.join(default_output_dir(spark), "session_report")
+    out = output_dir or os.path.join(_source_output(spark, base_dir, None), "session_report")
     rejected = typed.where((F.col("task_type") == "session_analysis") & ~F.col("valid")).select(
         "task_id", F.lit("invalid task_param").alias("reason")
     )
@@ -395,7 +397,7 @@ def session_report_all_tasks(
 
 def ingest_user_info(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the user dimension with double-loaded copies removed, replacing the previous load."""
-    out = output_dir or default_output_dir(spark)
+    out = _source_output(spark, base_dir, output_dir)
     path = write_table(ses.dedupe_users(read_users(spark, base_dir)), out, "user_info")
     return spark.read.parquet(path)
 
@@ -404,7 +406,7 @@ def ingest_user_visit_action(spark: SparkSession, base_dir: str, output_dir: str
     """Store typed actions partitioned by day; rows without a session go to quarantine."""
     from clicklens.sources.ingest import ingest_actions
 
-    out = output_dir or default_output_dir(spark)
+    out = _source_output(spark, base_dir, output_dir)
     return ingest_actions(spark, read_actions(spark, base_dir), out)
 
 
@@ -447,7 +449,7 @@ def merge_session_rollup_by_date(spark: SparkSession, base_dir: str, output_dir:
     from clicklens.plans.incremental import merge_session_rollup_by_date as run
 
     # The stored table is state of one action log: by default it lives in that log's own folder.
-    return run(spark, read_actions(spark, base_dir), _stream_output(spark, base_dir, output_dir))
+    return run(spark, read_actions(spark, base_dir), _source_output(spark, base_dir, output_dir))
 
 
 def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,14 +462,14 @@ def session_day_partials(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_output(spark: SparkSession, base_dir: str, output_dir: str | None) -> str:
+def _source_output(spark: SparkSession, base_dir: str, output_dir: str | None) -> str:
     """Stateful tables of one source live in their own folder, so two sources never share state."""
     import hashlib
 
     if output_dir:
         return output_dir
     tag = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(default_output_dir(spark), "streams", tag)
+    return os.path.join(default_output_dir(spark), "sources", tag)
 
 
 def _action_source(base_dir: str) -> str:
@@ -480,14 +482,14 @@ def stream_session_rollup(spark: SparkSession, base_dir: str, output_dir: str |
     """Session summaries maintained from the action stream."""
     from clicklens.streaming import jobs as streams
 
-    return streams.stream_session_rollup(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir))
+    return streams.stream_session_rollup(spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir))
 
 
 def stream_category_scorecard(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running category scorecard from the action stream."""
     from clicklens.streaming import jobs as streams
 
-    return streams.stream_category_scorecard(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir))
+    return streams.stream_category_scorecard(spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir))
 
 
 def stream_hourly_category_clicks(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -495,7 +497,7 @@ def stream_hourly_category_clicks(spark: SparkSession, base_dir: str, output_dir
     from clicklens.streaming import jobs as streams
 
     return streams.stream_hourly_category_clicks(
-        spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir)
+        spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir)
     )
 
 
@@ -503,7 +505,7 @@ def stream_top_categories(spark: SparkSession, base_dir: str, k: int = 10, outpu
     """Live top-k category board from the action stream."""
     from clicklens.streaming import jobs as streams
 
-    return streams.stream_top_categories(spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir), k)
+    return streams.stream_top_categories(spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir), k)
 
 
 def stream_session_length_histogram(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -511,7 +513,7 @@ def stream_session_length_histogram(spark: SparkSession, base_dir: str, output_d
     from clicklens.streaming import jobs as streams
 
     return streams.stream_session_length_histogram(
-        spark, _action_source(base_dir), _stream_output(spark, base_dir, output_dir)
+        spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir)
     )
 
 
@@ -530,7 +532,7 @@ def stream_task_session_aggr_stat(
         _action_source(base_dir),
         read_users(spark, base_dir),
         task,
-        _stream_output(spark, base_dir, output_dir),
+        _source_output(spark, base_dir, output_dir),
     )
 
 
