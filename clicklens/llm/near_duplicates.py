@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.blocks import code_points, mix, shingle_hashes, stored, summed_over_rows, text_blocks, word_hashes
@@ -21,6 +21,7 @@ from clicklens.llm.blocks import code_points, mix, shingle_hashes, stored, summe
 SIMILARITY = 0.8
 BANDS = 14
 SAMPLES_PER_BAND = 4
+STRAY_CHECKS = 16
 #: Documents are counted by shingle in this many counters (512 x 512), whatever the number of shingles.
 COUNTERS = 1 << 18
 _DRAWS = 1 << 16
@@ -156,8 +157,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     first; a null doc_id stays alone and is kept. An empty table gives no rows.
 
     Equal texts are merged first. Within a band's bucket every text is
-    compared with the bucket's first; texts that remain in another group than
-    most are then compared with all texts of the bucket.
+    compared with the bucket's first. One that remains in another group is then
+    compared with ``STRAY_CHECKS`` further texts of each of its buckets (all,
+    if it has no more), so the work grows with the rows of a large bucket, not
+    with its pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rarity = shingle_rarity(docs)
@@ -190,8 +193,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     grouped = rooted(rooted(shared, "id", "root"), "b", "head")
     strays = grouped.where("root <> head").select("band", "key", F.col("id").alias("a"), F.col("root").alias("own"))
-    more = (strays.join(grouped.select("band", "key", F.col("id").alias("c"), "root", "b"), ["band", "key"])
-            .where("own <> root and c <> b").select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")).distinct())
+    drawn = Window.partitionBy("band", "key").orderBy(F.xxhash64("id", "band"))
+    others = (grouped.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= STRAY_CHECKS)
+              .select("band", "key", F.col("id").alias("c"), "root", "b"))
+    more = (strays.join(others, ["band", "key"]).where("own <> root and c <> b")
+            .select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")).distinct())
     roots = components(links.union(verified(more, source, rarity)))
 
     members = (signatures.select("doc_id", "digest").join(texts.select("digest", "id"), "digest")

@@ -26,7 +26,7 @@ from clicklens.llm.blocks import character_tables, code_points, span_hashes, sto
 CAPACITY = 2048
 END_ID = 1
 SALTS = 1024
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_200_000
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
