@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from clicklens.schemas import DATE_FORMAT
 
 # A raw action time: day, one- or two-digit hour, minutes and whole seconds.
-ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 # A list item that counts as a whole number once surrounding spaces are stripped.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -29,9 +29,12 @@ from clicklens.plans.cohort import TaskCohorts, build_task_cohorts
 from clicklens.plans.tasks import collect_runnable_tasks, get_task, latest_runnable_task_id
 from clicklens.plans.tasks import load_session_tasks as parse_tasks
 from clicklens.schemas import ACTION_COLUMNS, SESSION_COLUMNS, USER_ATTRIBUTE_COLUMNS
-from clicklens.session import default_output_dir
-from clicklens.sinks.parquet import write_table
-from clicklens.sources.tables import read_actions, read_tasks, read_users
+from clicklens.session import default_output_dir, qualified_path
+from clicklens.sinks.parquet import replace_task_rows, write_table
+from clicklens.sources.tables import (
+    ACTIONS_TABLE, CATALOG_PREFIX, read_actions, read_tasks, read_users, register_views,
+)
+from clicklens.sources.tables import scan_catalog_table as catalog_table
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -71,6 +74,18 @@ def scan_actions_date_range(
     return act.scan_actions_date_range(read_actions(spark, base_dir), start_date, end_date)
 
 
+def scan_catalog_table(spark: SparkSession, base_dir: str, name: str = ACTIONS_TABLE) -> DataFrame:
+    """Every row of a catalog table or temporary view, unchanged.
+
+    The folder's tables are first registered as temporary views under their
+    own names; a name that the catalog lacks is an error. Any job reads the
+    catalog itself if ``base_dir`` is ``catalog:`` or ``catalog:<database>``.
+    """
+    if not base_dir.startswith(CATALOG_PREFIX):
+        register_views(spark, base_dir)
+    return catalog_table(spark, name)
+
+
 def explode_category_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every category touched by an action: ``(session_id, category_id, kind)``."""
     return act.explode_category_events(typed_actions(spark, base_dir))
@@ -274,26 +289,41 @@ def stratified_session_sample(
     )
 
 
-def task_session_aggr_stat(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
-    """One request's cohort size and bucket shares."""
-    return rep.task_session_aggr_stat(spark, _task_cohorts(spark, base_dir, task_id))
+def _stored_result(spark: SparkSession, base_dir: str, output_dir: str | None, table: str, tc: TaskCohorts, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the request's rows of a result table and return them as stored."""
+    return replace_task_rows(rows, _source_output(spark, base_dir, output_dir), table, [t.task_id for t in tc.tasks])
+
+
+def task_session_aggr_stat(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Store one request's cohort size and bucket shares."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "session_aggr_stat", tc, rep.task_session_aggr_stat(spark, tc))
 
 
 def task_session_random_extract(
-    spark: SparkSession, base_dir: str, task_id: int | None = None, n: int = 100, seed: str = "42"
+    spark: SparkSession, base_dir: str, task_id: int | None = None, n: int = 100, seed: str = "42", output_dir: str | None = None
 ) -> DataFrame:
-    """One request's sample as text rows of the session_random_extract table."""
-    return rep.task_session_random_extract(_task_cohorts(spark, base_dir, task_id), n, seed)
+    """Store one request's sample as text rows."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "session_random_extract", tc, rep.task_session_random_extract(tc, n, seed))
 
 
-def task_top10_category(spark: SparkSession, base_dir: str, task_id: int | None = None, k: int = 10) -> DataFrame:
-    """One request's ``k`` hottest categories."""
-    return rep.task_top10_category(_task_cohorts(spark, base_dir, task_id), k)
+def task_top10_category(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Store one request's ``k`` hottest categories."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "top10_category", tc, rep.task_top10_category(tc, k))
 
 
-def task_top10_session(spark: SparkSession, base_dir: str, task_id: int | None = None, k: int = 10) -> DataFrame:
-    """One request's most active sessions per top category."""
-    return rep.task_top10_session(_task_cohorts(spark, base_dir, task_id), k)
+def task_top10_session(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Store one request's most active sessions per top category."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "top10_session", tc, rep.task_top10_session(tc, k))
 
 
 def task_session_detail(
@@ -303,11 +333,12 @@ def task_session_detail(
     n: int = 100,
     k: int = 10,
     seed: str = "42",
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Every in-range action of one request's sampled and top sessions, once each."""
+    """Store every in-range action of one request's sampled and top sessions, once each."""
     tc = _task_cohorts(spark, base_dir, task_id)
     frames = rep.report_frames(spark, tc, n=n, k=k, seed=seed)
-    return frames.session_detail
+    return _stored_result(spark, base_dir, output_dir, "session_detail", tc, frames.session_detail)
 
 
 def task_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,7 +499,7 @@ def _source_output(spark: SparkSession, base_dir: str, output_dir: str | None) -
 
     if output_dir:
         return output_dir
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(qualified_path(spark, base_dir).encode("utf-8")).hexdigest()[:12]
     return os.path.join(default_output_dir(spark), "sources", tag)
 
 

@@ -39,8 +39,8 @@ def normalize_actions(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def date_range_condition(date_text: Column, start: date | None, end: date | None) -> Column:
-    """Rows whose raw ``yyyy-MM-dd`` day lies in ``[start, end]``; a missing bound is open.
+def date_range_condition(date_text: Column, start: date | str | None, end: date | str | None) -> Column:
+    """Rows whose raw ``yyyy-MM-dd`` day lies in ``[start, end]``, given as dates or text; a missing bound is open.
 
     With both bounds missing every row passes, unreadable days included. Only
     canonical ``yyyy-MM-dd`` text parses, and for such text the string order is
@@ -50,6 +50,7 @@ def date_range_condition(date_text: Column, start: date | None, end: date | None
     """
     if start is None and end is None:
         return F.lit(True)
+    start, end = (date.fromisoformat(d) if isinstance(d, str) else d for d in (start, end))
     parsed = parse_log_date(date_text)
     cond = parsed.isNotNull()
     if start is not None:

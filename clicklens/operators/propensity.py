@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.functions.times import seconds_between
 from clicklens.functions.hashing import hash_fraction
 
 FEATURE_COLUMNS = [
@@ -40,7 +41,7 @@ def session_features(actions: DataFrame, users: DataFrame) -> DataFrame:
             F.max("user_id").alias("user_id"),
             # Payment rows are left out of every feature: counting them would give the label away.
             F.count_if(F.col("pay_category_ids").isNull()).alias("steps"),
-            F.coalesce(F.timestamp_diff("SECOND", F.min(free_time), F.max(free_time)), F.lit(0)).alias("seconds"),
+            F.coalesce(seconds_between(F.min(free_time), F.max(free_time)), F.lit(0)).alias("seconds"),
             F.count_if(F.col("search_keyword").isNotNull()).alias("searches"),
             F.count_if(F.col("click_category_id").isNotNull()).alias("clicks"),
             F.count_if(F.col("order_category_ids").isNotNull()).alias("orders"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.hashing import hash_fraction
+from clicklens.functions.times import seconds_between
 from clicklens.schemas import SESSION_COLUMNS, USER_ATTRIBUTE_COLUMNS, USER_COLUMNS
 
 
@@ -42,7 +43,7 @@ def session_rollup(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "user_id",
         "start_time",
         "end_time",
-        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("visit_length"),
+        seconds_between("start_time", "end_time").alias("visit_length"),
         "step_length",
         "search_keywords",
         "click_category_ids",
@@ -181,7 +182,7 @@ def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> Dat
         "user_id",
         "start_time",
         "end_time",
-        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("visit_length"),
+        seconds_between("start_time", "end_time").alias("visit_length"),
         "step_length",
         "search_keywords",
         "click_category_ids",

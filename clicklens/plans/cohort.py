@@ -80,11 +80,6 @@ def scan_for_tasks(raw: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
     return raw.where(cond)
 
 
-def tag_task_actions(raw: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
-    """Typed action rows paired with every request whose range holds their stored day."""
-    return tag_tasks(normalize_actions(scan_for_tasks(raw, tasks)), tasks)
-
-
 def _cohort_condition(get: Callable[[str], Column | None]) -> Column:
     """AND of the active filters; ``get`` returns a parameter's Column or None when it is off.
 
@@ -258,7 +253,6 @@ __all__ = [
     "build_task_cohorts",
     "day_in_task_range",
     "scan_for_tasks",
-    "tag_task_actions",
     "tag_tasks",
     "task_filter_columns",
     "task_filter_literals",

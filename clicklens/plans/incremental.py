@@ -1,21 +1,15 @@
 """Day-by-day maintenance of a stored session table.
 
-Each stored day of the action log is rolled up on its own and merged into the
-session table by session_id. The table is partitioned by ``first_date``, the
-first day merged into a session, so merging a day rewrites only the
-partitions of the sessions it touches (new sessions land in the day's own
-partition; late rows and sessions crossing midnight touch a few recent ones),
-using dynamic partition overwrite.
-
-Every row lists the days merged into it. A day already listed is skipped
-when merged again, so replaying a day leaves the table unchanged and a run
-stopped at any point resumes at the first day not yet merged everywhere.
+The table keeps one partial rollup per session and stored day, in one folder
+per day. A day whose rows have changed is rolled up again and replaces its own
+folder, whatever the order in which days arrive; the sessions are the merge of
+their days. So no row is lost or counted twice when a day is replayed, gets
+new rows or arrives late.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.operators.actions import date_range_condition, normalize_actions
-from clicklens.operators.sessions import session_day_partials
-from clicklens.schemas import SESSION_COLUMNS
-from clicklens.session import checkpoint_dir
+from clicklens.operators.sessions import merge_session_partials, session_day_partials
 
-STORED_SCHEMA = T.StructType(
+PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
         T.StructField("user_id", T.LongType()),
@@ -36,30 +28,9 @@ STORED_SCHEMA = T.StructType(
         T.StructField("step_length", T.LongType()),
         T.StructField("search_keywords", T.ArrayType(T.StringType())),
         T.StructField("click_category_ids", T.ArrayType(T.LongType())),
-        T.StructField("merged_days", T.ArrayType(T.DateType())),
-        T.StructField("first_date", T.DateType()),
+        T.StructField("date", T.DateType()),
     ]
 )
-STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
-
-
-def read_session_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with its bookkeeping columns (empty when nothing is stored yet)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_COLUMNS)
-
-
-def session_table_view(stored: DataFrame) -> DataFrame:
-    """The stored table as session summaries: one row per session, duration included."""
-    return stored.select(
-        "session_id",
-        "user_id",
-        "start_time",
-        "end_time",
-        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("visit_length"),
-        "step_length",
-        "search_keywords",
-        "click_category_ids",
-    ).select(*SESSION_COLUMNS)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -69,93 +40,45 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, staging_path: str) -> DataFrame:
-    """Cut ``df``'s lineage: a reliable checkpoint when the session names a checkpoint folder,
-    else a staging table next to the output (on the same shared storage)."""
-    if spark.conf.get("spark.checkpoint.dir", None):
-        checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    df.write.mode("overwrite").parquet(staging_path)
-    return spark.read.schema(df.schema).parquet(staging_path)
+def read_day_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The stored partial rollups (none when nothing is stored yet)."""
+    if not _table_exists(spark, path):
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(path)
+
+
+def read_session_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sessions: one row each, merged from their days."""
+    return merge_session_partials(read_day_partials(spark, path))
 
 
 def merge_day(spark: SparkSession, raw_actions: DataFrame, day: date, table_path: str) -> None:
-    """Roll up the raw rows stored on ``day`` and upsert them into the table at ``table_path``.
+    """Roll up the raw rows stored on ``day`` and put them in the day's folder.
 
     The day is selected on the stored text, which parquet can push into the
     scan and use to skip row groups of other days.
     """
     day_rows = normalize_actions(raw_actions.where(date_range_condition(F.col("date"), day, day)))
-    partial = (
-        session_day_partials(day_rows)
-        .drop("date")
-        .withColumn("merged_days", F.array(F.lit(day)))
-        .withColumn("first_date", F.lit(day))
-    )
-    if _table_exists(spark, table_path):
-        stored = read_session_table(spark, table_path)
-        touched_ids = partial.select("session_id")
-        # Sessions already stored that this day touches, and the partitions holding them.
-        old = stored.join(touched_ids, "session_id", "left_semi")
-        touched_parts = old.select("first_date").union(partial.select("first_date")).distinct()
-        # Everything in those partitions is rewritten: untouched rows unchanged, touched rows merged.
-        keep = stored.join(F.broadcast(touched_parts), "first_date", "left_semi")
-        fresh = partial.join(old.where(F.array_contains("merged_days", F.lit(day))).select("session_id"), "session_id", "left_anti")
-        candidates = keep.select(*STORED_COLUMNS).unionByName(fresh.select(*STORED_COLUMNS))
-    else:
-        candidates = partial.select(*STORED_COLUMNS)
-    merged = candidates.groupBy("session_id").agg(
-        F.max("user_id").alias("user_id"),
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("step_length").cast("bigint").alias("step_length"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("search_keywords")))).alias("search_keywords"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("click_category_ids")))).alias("click_category_ids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("merged_days")))).alias("merged_days"),
-        F.min("first_date").alias("first_date"),
-    )
-    # The rows to write are read from the table itself; cutting the lineage
-    # first lets the overwrite replace the partitions they came from.
-    out = _materialize(spark, merged, f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("first_date")
-        .parquet(table_path)
+    session_day_partials(day_rows).drop("date").write.mode("overwrite").parquet(
+        os.path.join(table_path, f"date={day.isoformat()}")
     )
 
 
 def merge_session_rollup_by_date(
     spark: SparkSession, raw_actions: DataFrame, output_dir: str, table: str = "session_rollup_by_date"
 ) -> DataFrame:
-    """Merge every readable stored day, in ascending order, into the session table; return it.
+    """Bring every readable stored day up to date, in ascending order; return the sessions.
 
-    Days already merged into every session they touch are skipped, so a rerun
-    or a resumed run only does the remaining work.
+    A session's steps are its rows, so a day is current when its stored steps
+    equal the log's rows of that day. Such days are skipped: a rerun or a
+    resumed run only does the remaining work.
     """
     table_path = os.path.join(output_dir, table)
-    typed_actions = normalize_actions(raw_actions)
-    # Sessions per readable day: one small row per day of the log.
-    expected = {
-        r["date"]: r["n"]
-        for r in typed_actions.where(F.col("date").isNotNull() & F.col("session_id").isNotNull())
-        .groupBy("date")
-        .agg(F.count_distinct("session_id").alias("n"))
-        .collect()
-    }
-    merged: dict[date, int] = {}
-    if _table_exists(spark, table_path):
-        merged = {
-            r["d"]: r["n"]
-            for r in read_session_table(spark, table_path)
-            .select(F.explode("merged_days").alias("d"))
-            .groupBy("d")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
+    log = normalize_actions(raw_actions).where(F.col("date").isNotNull() & F.col("session_id").isNotNull())
+    # One small row per day of the log and of the table.
+    expected = dict(log.groupBy("date").count().collect())
+    stored = dict(read_day_partials(spark, table_path).groupBy("date").agg(F.sum("step_length")).collect())
     for day in sorted(expected):
-        if merged.get(day) == expected[day]:
-            # Merged into every session it touches; replaying it would change nothing.
-            continue
-        merge_day(spark, raw_actions, day, table_path)
-    return session_table_view(read_session_table(spark, table_path))
+        if stored.get(day) != expected[day]:
+            merge_day(spark, raw_actions, day, table_path)
+    return read_session_table(spark, table_path)

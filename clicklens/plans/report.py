@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import join_ids
+from clicklens.functions.times import time_text
 from clicklens.operators.categories import top_categories, top_sessions
 from clicklens.operators.sampling import hourly_sample_quota, sessions_per_hour, stratified_session_sample
 from clicklens.operators.stats import session_aggr_stat
 from clicklens.plans.cohort import MAX_TASKS_PER_PASS, TaskCohorts, build_task_cohorts
 from clicklens.plans.tasks import TaskParams
-from clicklens.schemas import ID_LIST_COLUMNS, RATIO_COLUMNS, TIME_OUTPUT_FORMAT
+from clicklens.schemas import ID_LIST_COLUMNS, RATIO_COLUMNS
 from clicklens.sinks.jdbc import append_jdbc
-from clicklens.sinks.parquet import write_task_partitions
+from clicklens.sinks.parquet import replace_task_rows
 
 RESULT_TABLES = [
     "session_aggr_stat",
@@ -87,7 +88,7 @@ def _random_extract_text(sample: DataFrame) -> DataFrame:
     return sample.select(
         "task_id",
         "session_id",
-        F.date_format("start_time", TIME_OUTPUT_FORMAT).alias("start_time"),
+        time_text("start_time").alias("start_time"),
         F.array_join("search_keywords", ",").alias("search_keywords"),
         join_ids("click_category_ids").alias("click_category_ids"),
     )
@@ -140,7 +141,7 @@ def task_session_detail(tc: TaskCohorts, sample: DataFrame, top_session: DataFra
         "user_id",
         "session_id",
         "page_id",
-        F.date_format("action_time", TIME_OUTPUT_FORMAT).alias("action_time"),
+        time_text("action_time").alias("action_time"),
         "search_keyword",
         "click_category_id",
         "click_product_id",
@@ -220,14 +221,7 @@ def run_session_report(
             per_table: dict[str, dict[int, int]] = {}
             for table, frame in frames.items():
                 if output_dir is not None:
-                    path = write_task_partitions(frame, output_dir, table)
-                    # Read back under the frame's schema: a table with no rows yet has no files to infer from.
-                    written = (
-                        spark.read.schema(frame.schema)
-                        .parquet(path)
-                        .where(F.col("task_id").isin([t.task_id for t in batch]))
-                        .select(*frame.columns)
-                    )
+                    written = replace_task_rows(frame, output_dir, table, [t.task_id for t in batch])
                 else:
                     written = frame
                 if jdbc is not None:

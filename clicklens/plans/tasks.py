@@ -72,7 +72,9 @@ def load_session_tasks(tasks: DataFrame) -> DataFrame:
     are not whole numbers. A parameter with nothing usable left is null,
     which switches its filter off.
     """
-    valid = F.json_object_keys("task_param").isNotNull()
+    # Alone, Spark's parser stops after the first object; inside an array any text after it is an error or a second item.
+    alone = F.json_array_length(F.concat(F.lit("["), "task_param", F.lit("]"))) == 1
+    valid = F.json_object_keys("task_param").isNotNull() & F.coalesce(alone, F.lit(False))
     p = F.from_json("task_param", PARAM_SCHEMA)
     category_ids = parse_id_list(p["categoryIds"])
     params = {

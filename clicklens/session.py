@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Result tables are partitioned by task_id; a rerun replaces only its own task.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state beyond an executor's memory goes to its disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Session rollups collect small keyword and category sets per session. The
     # default switches the object hash aggregate to sorting after 128 keys per
     # task; a larger bound keeps partial aggregation hash-based, and Spark still
@@ -63,6 +65,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full address of a path, the same from any working folder; catalog names stay as they are."""
+    if path.startswith("catalog:"):
+        return path
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 OUTPUT_DIR_CONF = "spark.clicklens.output.dir"
 
 

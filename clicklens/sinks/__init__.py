@@ -1,6 +1,6 @@
 """Writers of result tables: partitioned parquet and relational tables over JDBC."""
 
 from clicklens.sinks.jdbc import append_jdbc
-from clicklens.sinks.parquet import write_task_partitions
+from clicklens.sinks.parquet import replace_task_rows, write_task_partitions
 
-__all__ = ["append_jdbc", "write_task_partitions"]
+__all__ = ["append_jdbc", "replace_task_rows", "write_task_partitions"]

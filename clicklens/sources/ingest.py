@@ -37,12 +37,14 @@ def ingest_actions(spark: SparkSession, raw: DataFrame, output_dir: str) -> Data
 
     The stored table is partitioned by ``date`` (an unreadable day lands in
     Spark's default partition for nulls), so later jobs prune days at the
-    scan. Writing overwrites the partitions present in the input, so loading
-    the same files again does not add rows. Rows without a session id are
-    written, raw and with a reason, to the quarantine table. Returns the
-    stored table.
+    scan, and within a day by the input file. Writing overwrites the rows of
+    the same file only: loading a file again adds nothing, and a further file
+    for a stored day removes nothing. Rows without a session id are written,
+    raw and with a reason, to the quarantine table, by file as well. Returns
+    the stored table.
     """
-    typed = normalize_actions(raw)
+    raw = raw.withColumn("source_file", F.sha1(F.input_file_name()))
+    typed = normalize_actions(raw, keys=["source_file"])
     stored_path = os.path.join(output_dir, ACTIONS_TABLE)
     (
         typed.where(F.col("session_id").isNotNull())
@@ -52,13 +54,15 @@ def ingest_actions(spark: SparkSession, raw: DataFrame, output_dir: str) -> Data
         .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy("date", "source_file")
         .parquet(stored_path)
     )
     (
         raw.where(F.col("session_id").isNull())
-        .select(*ACTION_COLUMNS, F.lit("null session_id").alias("reason"))
+        .select("source_file", *ACTION_COLUMNS, F.lit("null session_id").alias("reason"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
         .parquet(os.path.join(output_dir, QUARANTINE_TABLE))
     )
     return spark.read.schema(TYPED_ACTION_SCHEMA).parquet(stored_path).select(*ACTION_COLUMNS)

@@ -18,6 +18,8 @@ from clicklens.schemas import ACTION_SCHEMA, TASK_SCHEMA, USER_SCHEMA
 ACTIONS_TABLE = "user_visit_action"
 USERS_TABLE = "user_info"
 TASKS_TABLE = "session_task"
+# A ``base_dir`` that names a database of the session's catalog (or, alone, its current one and temporary views).
+CATALOG_PREFIX = "catalog:"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,23 +27,32 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _read(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
+    if base_dir.startswith(CATALOG_PREFIX):
+        database = base_dir.removeprefix(CATALOG_PREFIX)
+        return scan_catalog_table(spark, f"{database}.{name}" if database else name).select(schema.names)
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 def read_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw action log under its fixed 12-column schema."""
-    return _read(spark, table_path(base_dir, ACTIONS_TABLE), ACTION_SCHEMA)
+    return _read(spark, base_dir, ACTIONS_TABLE, ACTION_SCHEMA)
 
 
 def read_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw user dimension, copies included."""
-    return _read(spark, table_path(base_dir, USERS_TABLE), USER_SCHEMA)
+    return _read(spark, base_dir, USERS_TABLE, USER_SCHEMA)
 
 
 def read_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw analysis requests."""
-    return _read(spark, table_path(base_dir, TASKS_TABLE), TASK_SCHEMA)
+    return _read(spark, base_dir, TASKS_TABLE, TASK_SCHEMA)
+
+
+def register_views(spark: SparkSession, base_dir: str) -> None:
+    """Make the folder's tables temporary views under their own names."""
+    for name, read in ((ACTIONS_TABLE, read_actions), (USERS_TABLE, read_users), (TASKS_TABLE, read_tasks)):
+        read(spark, base_dir).createOrReplaceTempView(name)
 
 
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from clicklens.session import qualified_path
 from clicklens.schemas import ACTION_SCHEMA
 
 
@@ -60,7 +61,7 @@ def state_location(spark: SparkSession, output_dir: str, name: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        tag = hashlib.sha1(os.path.abspath(output_dir).encode("utf-8")).hexdigest()[:16]
+        tag = hashlib.sha1(qualified_path(spark, output_dir).encode("utf-8")).hexdigest()[:16]
         return os.path.join(root, "clicklens-streams", tag, name)
     return os.path.join(output_dir, "_checkpoints", name)
 

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.times import hour_of
 from clicklens.functions.buckets import in_bucket
 from clicklens.operators.actions import date_range_condition, normalize_actions
 from clicklens.operators.categories import category_scorecard, top_categories
@@ -112,9 +113,7 @@ def stream_hourly_category_clicks(
         typed = normalize_actions(raw).where(
             F.col("click_category_id").isNotNull() & F.col("action_time").isNotNull()
         )
-        # Truncation through text keeps the zone-less time free of any session time zone.
-        hour_start = F.to_timestamp_ntz(F.date_format("action_time", "yyyy-MM-dd HH:00:00"))
-        return typed.groupBy(hour_start.alias("hour_start"), F.col("click_category_id").alias("category_id")).agg(
+        return typed.groupBy(hour_of("action_time").alias("hour_start"), F.col("click_category_id").alias("category_id")).agg(
             F.count(F.lit(1)).alias("click_count")
         )
 
