@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.llm import (
-    contamination, fingerprints, language, near_duplicates, packing, personal_data, quality, secrets, toxicity,
+    contamination, fingerprints, language, near_duplicates, packing, personal_data, quality, repeats, secrets,
+    toxicity,
 )
 
 
@@ -68,3 +69,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeats.remove_repeats(read(spark, base_dir, "documents"))
