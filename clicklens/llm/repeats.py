@@ -1,7 +1,7 @@
 """Removal of byte passages that an earlier document already holds, by distributed suffix sorting.
 
 A passage counts if it is at least ``LENGTH`` bytes long. Every window of that
-length is assigned to its least 16-byte hash, so equal windows of any two
+length is assigned to the least hash of its 12-byte parts, so equal windows of any two
 documents meet in one bucket; windows in a row with the same least hash travel
 as one stretch of text. A bucket's windows are sorted as suffixes: a multikey
 quicksort on 8-byte words orders them to a shallow depth, and blind tries, which
@@ -12,6 +12,7 @@ share a long prefix. Equal windows then stand together.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from clicklens.llm.blocks import _powers, mix, text_blocks
 
 LENGTH = 50
-GRAM = 16
+GRAM = 12
 SHALLOW = (0, 8)
 DEEP = (16, 24, 32, 40, LENGTH - 8)
 #: Bytes of stretches in a bucket; stretches overlap and hold about four times the text.
-BUCKET_BYTES = 8_000_000
-_NULL_ID = -(1 << 63)
-_ROWS = "doc bigint, bucket bigint, body binary, places binary"
+BUCKET_BYTES = 16_000_000
+_NULL_ID = -(1 << 62)
+_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
+_ROWS = "bucket bigint, body binary, places binary"
 
 
 def stretches(joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,8 +106,28 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, doc: np.ndarray, group: n
     return out
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    return np.stack([c.astype(np.int64) for c in columns]).tobytes()
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, their bytes of equal weight side by side, compressed."""
+    table = np.stack([c.astype("<i8") for c in columns])
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)).tobytes(), 3)
+
+
+def unpacked(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(columns, -1)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[], [], []]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                           names=["bucket", "body", "places"])
+
+
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[bytes | None, bytes]]]]:
+    """(body, places) of the rows of each bucket, from rows sorted by bucket."""
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "body", "places")), strict=True))
+    for bucket, group in itertools.groupby(rows, key=lambda row: row[0]):
+        yield bucket, ((body, places) for _, body, places in group)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -127,7 +149,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1)
+        squeeze = zstandard.ZstdCompressor(level=5)
         for batch, texts in text_blocks(batches, block_chars=2_000_000):
             parts = [t.encode("utf-8", "surrogatepass") for t in texts]
             bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int64)
@@ -142,83 +164,84 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             settled = np.zeros(len(first), bool)
             settled[order] = ids[doc[order]] > holder
             place = first - bounds[doc]
+            part = (least >> np.uint64(20) & np.uint64(0xFFFFFF)).astype(np.int64)  # enough to tell most stretches of a bucket apart
             to = (least % np.uint64(buckets)).astype(np.int64)
             rows = []
             for known in (False, True):
                 chosen = np.flatnonzero(settled == known)
-                chosen = chosen[np.lexsort((least[chosen], to[chosen]))]
+                chosen = chosen[np.lexsort((part[chosen], to[chosen]))]
                 for group in np.split(chosen, _groups(to[chosen])[1:]) if len(chosen) else []:
                     sizes = (end - first)[group]
                     body = None
                     if not known:
                         at = np.arange(sizes.sum()) + np.repeat(first[group] - (np.cumsum(sizes) - sizes), sizes)
                         body = squeeze.compress(data[at].tobytes())
-                    places = _packed(ids[doc[group]], place[group], sizes, least[group].view(np.int64))
-                    rows.append((int(to[group[0]]), body, squeeze.compress(places)))
-            yield pa.record_batch([pa.nulls(len(rows), pa.int64()), *(pa.array(c, t) for c, t in zip(
-                zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True))], names=["doc", "bucket", "body", "places"])
+                    rows.append((int(to[group[0]]), body, packed(ids[doc[group]], place[group], sizes, np.diff(part[group], prepend=0))))
+            yield _batch(rows)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Covered ranges (document, start, end), bucket by bucket."""
-        expand, now, bodies, places = zstandard.ZstdDecompressor(), None, [], []
-
-        def found() -> Iterator[pa.RecordBatch]:
+        """Covered ranges (document, start, end) of each bucket, packed by the documents' buckets."""
+        for _, rows in by_bucket(batches):
+            settled, bodies, places = [], [], []
+            for body, place in rows:
+                place = unpacked(place, 4)
+                if body is None:
+                    settled.append(np.stack([place[0], place[1], place[1] + place[2]]))
+                else:
+                    bodies.append(zstandard.decompress(body))
+                    places.append(np.vstack([place[:3], np.cumsum(place[3])]))
             if bodies:
                 data = np.frombuffer(b"".join(bodies), np.uint8)
-                doc, start, sizes, least = np.concatenate(places, axis=1)
-                offset = np.cumsum(sizes) - sizes
-                windows = sizes - LENGTH + 1
-                before = np.cumsum(windows) - windows
+                doc, start, sizes, part = np.concatenate(places, axis=1)
+                offset, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
                 owner = np.repeat(np.arange(len(doc)), windows)
-                step = np.arange(len(owner)) - before[owner]
-                hit = np.flatnonzero(repeated_windows(data, offset[owner] + step, doc[owner], least[owner]))
+                step = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+                hit = np.flatnonzero(repeated_windows(data, offset[owner] + step, doc[owner], part[owner]))
                 if len(hit):
                     new = np.append(True, (hit[1:] != hit[:-1] + 1) | (owner[hit][1:] != owner[hit][:-1]))
                     a, b = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
-                    yield ranges(doc[owner[a]], start[owner[a]] + step[a], start[owner[b]] + step[b] + LENGTH)
-
-        def ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(x) for x in (doc, start, end)], names=["doc", "start", "stop"])
-
-        for batch in batches:
-            for bucket, body, place in zip(*(batch.column(c).to_pylist() for c in ("bucket", "body", "places")), strict=True):
-                if bucket != now:
-                    yield from found()
-                    now, bodies, places = bucket, [], []
-                place = np.frombuffer(expand.decompress(place), np.int64).reshape(4, -1)
-                if body is None:
-                    yield ranges(place[0], place[1], place[1] + place[2])
-                else:
-                    bodies.append(expand.decompress(body))
-                    places.append(place)
-        yield from found()
-
-    sent = docs.mapInArrow(cut, _ROWS).select("bucket", "body", "places")
-    covered = sent.repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(compared, "doc bigint, start bigint, stop bigint")
-    both = covered.select("doc", "start", "stop", F.lit(None).cast("string").alias("text")).unionByName(
-        docs.select("doc", F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("stop"), "text"))
+                    settled.append(np.stack([doc[owner[a]], start[owner[a]] + step[a], start[owner[b]] + step[b] + LENGTH]))
+            if settled:
+                found = np.concatenate(settled, axis=1)
+                found = found[:, np.lexsort((found[1], found[0], found[0] % buckets))]
+                yield _batch([(int(part[0][0] % buckets), None, packed(*part)) for part in np.split(found, _groups(found[0] % buckets)[1:], axis=1)])
+
+    def squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=3)
+        for batch, texts in text_blocks(batches):
+            yield _batch([(i % buckets, squeeze.compress(t.encode("utf-8", "surrogatepass")), i.to_bytes(8, "little", signed=True))
+                          for i, t in zip(batch.column("doc").to_pylist(), texts, strict=True)])
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ranges come first, by start, and then its text."""
-        now, start, stop = None, [], []
-        for batch in batches:
-            rows = []
-            for doc, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "stop", "text")), strict=True):
-                if doc != now:
-                    now, start, stop = doc, [], []
-                if text is None:
-                    if stop and a <= stop[-1]:
-                        stop[-1] = max(stop[-1], b)
-                    else:
-                        start.append(a)
-                        stop.append(b)
-                else:
-                    data = text.encode("utf-8", "surrogatepass")
-                    rest = b"".join(data[x:y] for x, y in zip([0, *stop], [*start, len(data)], strict=True))
-                    rows.append((None if doc == _NULL_ID else doc, len(data), len(data) - len(rest), len(start), hashlib.sha256(rest).hexdigest()))
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.string()], strict=True)],
-                                      names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return both.repartition(n, "doc").sortWithinPartitions("doc", F.col("text").isNotNull(), "start").mapInArrow(
+        """Cut the ranges out of the texts; a bucket's ranges come before its texts."""
+        for _, rows in by_bucket(batches):
+            ranges, doc = [np.zeros((3, 0), np.int64)], None
+            out = []
+            for body, place in rows:
+                if body is None:
+                    ranges.append(unpacked(place, 3))
+                    continue
+                if doc is None:
+                    doc, start, stop = np.concatenate(ranges, axis=1)
+                    order = np.lexsort((start, doc))
+                    doc, start, stop = doc[order], start[order], stop[order]
+                i, data = int.from_bytes(place, "little", signed=True), zstandard.decompress(body)
+                cut, last, spans, left = slice(*np.searchsorted(doc, [i, i + 1])), 0, 0, []
+                for x, y in zip(start[cut].tolist(), stop[cut].tolist(), strict=True):
+                    if x > last or not spans:
+                        left.append(data[last:x])
+                        spans += 1
+                    last = max(last, y)
+                rest = b"".join([*left, data[last:]])
+                out.append((None if i == _NULL_ID else i, len(data), len(data) - len(rest), spans, hashlib.sha256(rest).hexdigest()))
+                if len(out) == 1000:
+                    yield pa.RecordBatch.from_pylist([dict(zip(_RESULT.names, row, strict=True)) for row in out], schema=_RESULT)
+                    out = []
+            if out:
+                yield pa.RecordBatch.from_pylist([dict(zip(_RESULT.names, row, strict=True)) for row in out], schema=_RESULT)
+
+    sent = docs.mapInArrow(cut, _ROWS)
+    covered = sent.repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(compared, _ROWS)
+    both = covered.unionByName(docs.mapInArrow(squeezed, _ROWS))
+    return both.repartition(n, "bucket").sortWithinPartitions("bucket", F.col("body").isNotNull()).mapInArrow(
         kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
