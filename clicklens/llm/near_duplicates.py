@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.blocks import code_points, mix, shingle_hashes, stored, summed_over_rows, text_blocks, word_hashes
@@ -21,7 +21,11 @@ from clicklens.llm.blocks import code_points, mix, shingle_hashes, stored, summe
 SIMILARITY = 0.8
 BANDS = 14
 SAMPLES_PER_BAND = 4
-STRAY_CHECKS = 16
+#: Greatest distance of similar texts, with room for rounding.
+REACH = 1 - SIMILARITY + 1e-9
+#: Texts of a bucket that the first search for further links looks at; each later search looks at ``GROWTH`` times as many.
+FIRST_SEARCH = 16
+GROWTH = 8
 #: Documents are counted by shingle in this many counters (512 x 512), whatever the number of shingles.
 COUNTERS = 1 << 18
 _DRAWS = 1 << 16
@@ -110,17 +114,17 @@ def similarities(left: list[str], right: list[str], rarity: np.ndarray) -> np.nd
     return out
 
 
-def verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(a, b, apart): the pairs (a, b) with the distance of their texts, 1 less their similarity."""
     both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b"))
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in text_blocks(batches, "left"):
-            alike = pa.array(similarities(left, batch.column("right").to_pylist(), rarity) >= SIMILARITY)
-            yield batch.select(["a", "b"]).filter(alike)
+            apart = pa.array(1 - similarities(left, batch.column("right").to_pylist(), rarity))
+            yield pa.record_batch([batch.column("a"), batch.column("b"), apart], names=["a", "b", "apart"])
 
-    return stored(both.select("a", "b", "left", "right").mapInArrow(kept, "a long, b long"), "links")
+    return stored(both.select("a", "b", "left", "right").mapInArrow(measured, "a long, b long, apart double"), "compared")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -146,6 +150,39 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """``roots`` after all links between texts that share a bucket.
+
+    ``members`` has (band, key, id, apart, place): the texts of each bucket,
+    their distance from its first text, and a place, dealt at random below the
+    bucket's size. Only texts of different groups need comparing. So each
+    search compares those outside their bucket's largest group with the texts
+    at the next places, and the next search looks at more places, but only in
+    buckets that still hold several groups. It ends when no place is left.
+    Distances obey the triangle inequality: two texts whose distances from the
+    first differ by more than ``REACH`` are not similar, and are not compared.
+    """
+    begin, end = 0, FIRST_SEARCH
+    while True:
+        grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"), F.max("place").alias("place"))
+                 .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
+                                             F.count("*").alias("groups"), F.max("place").alias("last"))
+                 .where((F.col("groups") > 1) & (F.col("last") >= begin)).select("band", "key", "largest"))
+        members = stored(grouped.join(mixed, ["band", "key"]), "mixed")
+        if members.isEmpty():
+            return roots
+        strays = members.where("root <> largest").select("band", "key", F.col("id").alias("a"), F.col("root").alias("own"), F.col("apart").alias("far"))
+        others = members.where((F.col("place") >= begin) & (F.col("place") < end)).select("band", "key", F.col("id").alias("c"), "root", "apart")
+        pairs = (strays.join(others, ["band", "key"]).where("own <> root").where(F.abs(F.col("far") - F.col("apart")) <= REACH)
+                 .select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")).distinct())
+        links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
+        if not links.isEmpty():
+            roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
+        members = members.drop("root", "largest")
+        begin, end = end, end * GROWTH
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose weighted Jaccard similarity over 5-word shingles is ``SIMILARITY`` or more.
 
@@ -157,10 +194,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     first; a null doc_id stays alone and is kept. An empty table gives no rows.
 
     Equal texts are merged first. Within a band's bucket every text is
-    compared with the bucket's first. One that remains in another group is then
-    compared with ``STRAY_CHECKS`` further texts of each of its buckets (all,
-    if it has no more), so the work grows with the rows of a large bucket, not
-    with its pairs.
+    compared with the bucket's first, and ``joined_within_buckets`` finds the
+    links that this leaves out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rarity = shingle_rarity(docs)
@@ -180,25 +215,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(signatures.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
     buckets = texts.select("id", F.posexplode("bands").alias("band", "key")).where("key <> 0")
     heads = buckets.groupBy("band", "key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(buckets.join(heads, ["band", "key"]).select("band", "key", "id", "b"), "buckets")
-    pairs = shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    shared = stored(buckets.join(heads, ["band", "key"]).select("band", "key", "id", "b", "n"), "buckets")
     source = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
-    links = verified(pairs, source, rarity)
-    roots = components(links)
-
-    # Texts that are not linked to their bucket's first text may still be near another one there.
-    def rooted(df: DataFrame, column: str, to: str) -> DataFrame:
-        return (df.join(roots.withColumnsRenamed({"id": column, "root": "_r"}), column, "left")
-                .withColumn(to, F.coalesce("_r", column)).drop("_r"))
-
-    grouped = rooted(rooted(shared, "id", "root"), "b", "head")
-    strays = grouped.where("root <> head").select("band", "key", F.col("id").alias("a"), F.col("root").alias("own"))
-    drawn = Window.partitionBy("band", "key").orderBy(F.xxhash64("id", "band"))
-    others = (grouped.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= STRAY_CHECKS)
-              .select("band", "key", F.col("id").alias("c"), "root", "b"))
-    more = (strays.join(others, ["band", "key"]).where("own <> root and c <> b")
-            .select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")).distinct())
-    roots = components(links.union(verified(more, source, rarity)))
+    to_first = compared(shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), source, rarity)
+    members = shared.join(to_first.withColumnRenamed("a", "id"), ["id", "b"], "left").select(
+        "band", "key", "id", F.coalesce("apart", F.lit(0.0)).alias("apart"), F.pmod(F.xxhash64("id", "band"), "n").alias("place"))
+    roots = joined_within_buckets(members, components(to_first.where(F.col("apart") <= REACH)), source, rarity)
 
     members = (signatures.select("doc_id", "digest").join(texts.select("digest", "id"), "digest")
                .join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("group_id")))

@@ -101,6 +101,26 @@ def test_near_duplicates_group_copies(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 5, 7, 8, 9]
 
 
+def test_near_duplicates_match_all_pairs(spark):
+    """Edits of one text, many of them near some of the others only, are grouped as by comparing all pairs."""
+    base, rows = prose(11, 150).split(), []
+    for i in range(150):
+        rng, words = random.Random(i), list(base)
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(30)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    group = list(range(len(rows)))
+    rarity, texts = near_duplicates.shingle_rarity(docs), [t for _, t in rows]
+    for i in range(len(rows)):
+        for j, similarity in enumerate(near_duplicates.similarities([texts[i]] * i, texts[:i], rarity)):
+            if similarity >= near_duplicates.SIMILARITY and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 140
+    assert {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_contamination_matches_exact_containment(spark, docs, texts):
     items = [(0, texts[0][:300]), (1, prose(2, 3000)[500:700]), (2, prose(9, 40)), (3, None), (4, "word"), (4, "word")]
     got = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
