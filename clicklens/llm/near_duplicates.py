@@ -150,6 +150,32 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def own_shares(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(id, own): the share of a text's weight that lies in shingles of no other text; texts without such shingles are left out."""
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, block in small_blocks(batches):
+            shingles, counts, bounds = counted_shingles(block)
+            weight, doc = weights(shingles, counts, rarity), np.repeat(np.arange(len(block)), np.diff(bounds))
+            share = weight / np.bincount(doc, weight, len(block))[doc]
+            yield pa.record_batch([batch.column("id").take(pa.array(doc)), pa.array(shingles.astype(np.int64)), pa.array(share.astype(np.float32))],
+                                  names=["id", "shingle", "share"])
+
+    held = texts.select("id", "text").mapInArrow(weighed, "id long, shingle long, share float").groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("id").alias("id"), F.min("share").alias("share"))
+    return held.where("texts = 1").groupBy("id").agg(F.sum("share").alias("own"))
+
+
+def still_apart(members: DataFrame, roots: DataFrame, begin: int) -> DataFrame:
+    """The members of buckets that hold several groups and places from ``begin`` on, with their root and that of the bucket's largest group."""
+    grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"), F.max("place").alias("place"))
+             .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
+                                         F.count("*").alias("groups"), F.max("place").alias("last"))
+             .where((F.col("groups") > 1) & (F.col("last") >= begin)).select("band", "key", "largest"))
+    return stored(grouped.join(mixed, ["band", "key"]), "apart")
+
+
 def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """``roots`` after all links between texts that share a bucket.
 
@@ -159,23 +185,28 @@ def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame
     search compares those outside their bucket's largest group with the texts
     at the next places, and the next search looks at more places, but only in
     buckets that still hold several groups. It ends when no place is left.
-    Distances obey the triangle inequality: two texts whose distances from the
-    first differ by more than ``REACH`` are not similar, and are not compared.
+
+    Two bounds rule out pairs that can't be similar, so that the texts of a
+    large bucket aren't all paired. By the triangle inequality, the distances
+    of similar texts from the first differ by ``REACH`` at most. And what two
+    texts share lies outside the shares u and v of their weights that no other
+    text holds, so their similarity s obeys
+    1 / (1 - u) + 1 / (1 - v) <= (1 + s) / s.
     """
+    members = still_apart(members, roots, 0)
+    own = own_shares(texts.join(members.select("id").distinct(), "id", "left_semi"), rarity)
+    room = F.lit((1 + SIMILARITY) / SIMILARITY + 1e-3)  # with room for rounding
+    rest = 1 - F.least(F.coalesce("own", F.lit(0.0)), F.lit(0.999))
+    members = members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).drop("own", "root", "largest")
     begin, end = 0, FIRST_SEARCH
     while True:
-        grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"), F.max("place").alias("place"))
-                 .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
-                                             F.count("*").alias("groups"), F.max("place").alias("last"))
-                 .where((F.col("groups") > 1) & (F.col("last") >= begin)).select("band", "key", "largest"))
-        members = stored(grouped.join(mixed, ["band", "key"]), "mixed")
+        members = still_apart(members, roots, begin)
         if members.isEmpty():
             return roots
-        strays = members.where("root <> largest").select("band", "key", F.col("id").alias("a"), F.col("root").alias("own"), F.col("apart").alias("far"))
-        others = members.where((F.col("place") >= begin) & (F.col("place") < end)).select("band", "key", F.col("id").alias("c"), "root", "apart")
-        pairs = (strays.join(others, ["band", "key"]).where("own <> root").where(F.abs(F.col("far") - F.col("apart")) <= REACH)
-                 .select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")).distinct())
+        stray, other = members.where("root <> largest").alias("s"), members.where((F.col("place") >= begin) & (F.col("place") < end)).alias("o")
+        possible = ((F.col("s.band") == F.col("o.band")) & (F.col("s.key") == F.col("o.key")) & (F.col("s.root") != F.col("o.root"))
+                    & (F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH) & (F.col("s.need") + F.col("o.need") <= room))
+        pairs = stray.join(other, possible).select(F.greatest("s.id", "o.id").alias("a"), F.least("s.id", "o.id").alias("b")).distinct()
         links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
         if not links.isEmpty():
             roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
