@@ -181,10 +181,13 @@ def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame
 
     ``members`` has (band, key, id, apart, place): the texts of each bucket,
     their distance from its first text, and a place, dealt at random below the
-    bucket's size. Only texts of different groups need comparing. So each
-    search compares those outside their bucket's largest group with the texts
-    at the next places, and the next search looks at more places, but only in
-    buckets that still hold several groups. It ends when no place is left.
+    bucket's size. Only texts of different groups need comparing, and of two
+    such texts one at least began outside the bucket's largest group: a stray.
+    Each search compares strays with the texts at the next places, and the next
+    search looks at more places, but only in buckets that still hold several
+    groups. It ends when no place is left. Texts that share several buckets are
+    compared in the first of them, and of two strays the lesser looks for the
+    greater, so no pair comes up twice.
 
     Two bounds rule out pairs that can't be similar, so that the texts of a
     large bucket aren't all paired. By the triangle inequality, the distances
@@ -197,16 +200,20 @@ def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame
     own = own_shares(texts.join(members.select("id").distinct(), "id", "left_semi"), rarity)
     room = F.lit((1 + SIMILARITY) / SIMILARITY + 1e-3)  # with room for rounding
     rest = 1 - F.least(F.coalesce("own", F.lit(0.0)), F.lit(0.999))
-    members = members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).drop("own", "root", "largest")
+    keys = members.groupBy("id").agg(F.collect_list(F.struct("band", "key")).alias("keys"))  # one for each band at most
+    earlier = F.transform(F.filter("keys", lambda k: k["band"] < F.col("band")), lambda k: k["key"])
+    members = (members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).join(keys, "id")
+               .select("band", "key", "id", "apart", "place", "need", earlier.alias("earlier"), (F.col("root") != F.col("largest")).alias("stray")))
     begin, end = 0, FIRST_SEARCH
     while True:
         members = still_apart(members, roots, begin)
         if members.isEmpty():
             return roots
-        stray, other = members.where("root <> largest").alias("s"), members.where((F.col("place") >= begin) & (F.col("place") < end)).alias("o")
-        possible = ((F.col("s.band") == F.col("o.band")) & (F.col("s.key") == F.col("o.key")) & (F.col("s.root") != F.col("o.root"))
-                    & (F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH) & (F.col("s.need") + F.col("o.need") <= room))
-        pairs = stray.join(other, possible).select(F.greatest("s.id", "o.id").alias("a"), F.least("s.id", "o.id").alias("b")).distinct()
+        s, o = members.where("stray").alias("s"), members.where((F.col("place") >= begin) & (F.col("place") < end)).alias("o")
+        possible = [F.col("s.band") == F.col("o.band"), F.col("s.key") == F.col("o.key"), F.col("s.root") != F.col("o.root"),
+                    ~F.col("o.stray") | (F.col("s.id") < F.col("o.id")), F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH,
+                    F.col("s.need") + F.col("o.need") <= room, ~F.arrays_overlap("s.earlier", "o.earlier")]
+        pairs = s.join(o, possible).select(F.col("s.id").alias("a"), F.col("o.id").alias("b"))
         links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
         if not links.isEmpty():
             roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
