@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
 Shingles of five words are weighted by their count in the document and their
-rarity among all documents. Improved consistent weighted sampling draws
+rarity among all documents, where a group of copies counts about once. Improved consistent weighted sampling draws
 samples that two documents share with a probability equal to their weighted
 Jaccard similarity; bands of samples propose candidates, and the similarity of
 each candidate pair is then computed from the texts.
@@ -48,22 +48,64 @@ def small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
             yield batch.slice(i, _DOCUMENTS), texts[i : i + _DOCUMENTS]
 
 
+def plain_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keys [text, BANDS] that two texts share the more likely, the more of their distinct shingles are the same; texts without shingles get 0."""
+    full = np.flatnonzero(np.diff(bounds))
+    keys = np.zeros((len(bounds) - 1, BANDS), np.uint64)
+    if len(full):
+        spread = np.random.default_rng(11).integers(0, 1 << 63, BANDS * SAMPLES_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        for i, factor in enumerate(spread):
+            least = np.minimum.reduceat(shingles * factor, bounds[:-1][full])
+            keys[full, i // SAMPLES_PER_BAND] = mix(keys[full, i // SAMPLES_PER_BAND] * np.uint64(31) + least)
+    return keys
+
+
+def copy_counts(docs: DataFrame) -> DataFrame:
+    """(digest, copies): about how many rows hold a text or a near copy of it; texts without copies are left out.
+
+    Near copies are the distinct texts of the largest bucket that a text falls
+    into. Their number needs no weights, so it can come before the rarity.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in small_blocks(batches):
+            shingles, _, bounds = counted_shingles(texts)
+            keys = pa.array(plain_keys(shingles, bounds).view(np.int64).ravel())
+            bands = pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys)
+            yield pa.record_batch([batch.column("digest"), bands], names=["digest", "bands"])
+
+    texts = stored(docs.mapInArrow(keyed, "digest binary, bands array<long>").groupBy("digest").agg(
+        F.count("*").alias("equal"), F.first("bands").alias("bands")), "plain")
+    buckets = texts.select("digest", F.posexplode("bands").alias("band", "key")).where("key <> 0")
+    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("near")).where("near > 1")
+    near = buckets.join(sizes, ["band", "key"]).groupBy("digest").agg(F.max("near").alias("near"))
+    return texts.join(near, "digest", "left").select(
+        "digest", (F.col("equal") * F.coalesce("near", F.lit(1))).alias("copies")).where("copies > 1")
+
+
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency by counter, from all documents.
 
+    Each document counts by its share of its group of copies. Otherwise the
+    text that a large group has in common would weigh less than the edits that
+    set its members apart, and the group would fall apart.
+
     Shingles share counters, which bounds the rarity of any of them; one that
     stands in a notable share of the documents still stands out.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total, n = np.zeros(COUNTERS), 0
-        for _, texts in small_blocks(batches):
-            shingles, _, _ = counted_shingles(texts)
-            total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-            n += len(texts)
+        total, n = np.zeros(COUNTERS), 0.0
+        for batch, texts in small_blocks(batches):
+            shingles, _, bounds = counted_shingles(texts)
+            share = 1 / batch.column("copies").to_numpy()
+            total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), np.repeat(share, np.diff(bounds)), COUNTERS)
+            n += share.sum()
         return np.vstack([total.reshape(512, 512), np.full((1, 512), n)])
 
-    counts = summed_over_rows(docs.select("text"), counted, (513, 512))
+    docs = docs.select("text", F.unhex(F.md5("text")).alias("digest"))
+    shared = docs.join(copy_counts(docs), "digest", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counts = summed_over_rows(shared, counted, (513, 512)).round(6)  # the order of adding shares doesn't matter then
     return (np.log1p(counts[512, 0] / np.maximum(counts[:512].ravel(), 1)) + 0.05).astype(np.float32)
 
 

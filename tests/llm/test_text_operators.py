@@ -121,6 +121,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_near_copies_of_a_large_group_stay_together(spark):
+    """A third of the rows are one text with three changed words each: nine tenths of the shingles are the original's."""
+    base, rows = prose(12, 300).split(), [prose(12, 300)]
+    for i in range(1, 200):
+        words = list(base)
+        for place in (50, 150, 250):
+            words[place + i % 40] = f"edit{i}at{place}"
+        rows.append(" ".join(words))
+    rows += [prose(1000 + i, 300) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert groups == {i: 0 if i < 200 else i for i in range(600)}
+
+
 def test_contamination_matches_exact_containment(spark, docs, texts):
     items = [(0, texts[0][:300]), (1, prose(2, 3000)[500:700]), (2, prose(9, 40)), (3, None), (4, "word"), (4, "word")]
     got = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
