@@ -4,13 +4,14 @@ The table keeps one partial rollup per session and stored day, in one folder
 per day. A day whose rows have changed is rolled up again and replaces its own
 folder, whatever the order in which days arrive; the sessions are the merge of
 their days. So no row is lost or counted twice when a day is replayed, gets
-new rows or arrives late.
+new rows, has rows corrected or withdrawn, or arrives late.
 """
 
 from __future__ import annotations
 
 import os
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from clicklens.operators.actions import date_range_condition, normalize_actions
 from clicklens.operators.sessions import merge_session_partials, session_day_partials
+from clicklens.schemas import ACTION_COLUMNS
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -28,6 +30,7 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("step_length", T.LongType()),
         T.StructField("search_keywords", T.ArrayType(T.StringType())),
         T.StructField("click_category_ids", T.ArrayType(T.LongType())),
+        T.StructField("checksum", T.DecimalType(38, 0)),
         T.StructField("date", T.DateType()),
     ]
 )
@@ -52,33 +55,45 @@ def read_session_table(spark: SparkSession, path: str) -> DataFrame:
     return merge_session_partials(read_day_partials(spark, path))
 
 
-def merge_day(spark: SparkSession, raw_actions: DataFrame, day: date, table_path: str) -> None:
-    """Roll up the raw rows stored on ``day`` and put them in the day's folder.
+def day_checksums(raw_actions: DataFrame) -> dict[date, tuple[int, Decimal]]:
+    """Number and checksum of the rows with a session, by readable day; their order doesn't matter.
+
+    A hash passes over nulls, so the places of a row's nulls are hashed as well.
+    """
+    row = F.xxhash64(*ACTION_COLUMNS, *[F.col(c).isNull() for c in ACTION_COLUMNS])
+    log = normalize_actions(raw_actions.withColumn("row_hash", row), keys=["row_hash"])
+    days = log.where(F.col("date").isNotNull() & F.col("session_id").isNotNull()).groupBy("date").agg(
+        F.count("*"), F.sum(F.col("row_hash").cast("decimal(28,0)")))
+    return {day: (rows, checksum) for day, rows, checksum in days.collect()}  # one small row per day
+
+
+def merge_day(spark: SparkSession, raw_actions: DataFrame, day: date, table_path: str, checksum: Decimal | None = None) -> None:
+    """Roll up the raw rows stored on ``day`` and put them in the day's folder, with the checksum of the day's rows.
 
     The day is selected on the stored text, which parquet can push into the
-    scan and use to skip row groups of other days.
+    scan and use to skip row groups of other days. A day without rows leaves an
+    empty folder. Without a checksum, the next update rolls the day up again.
     """
     day_rows = normalize_actions(raw_actions.where(date_range_condition(F.col("date"), day, day)))
-    session_day_partials(day_rows).drop("date").write.mode("overwrite").parquet(
-        os.path.join(table_path, f"date={day.isoformat()}")
-    )
+    partials = session_day_partials(day_rows).drop("date").withColumn("checksum", F.lit(checksum).cast("decimal(38,0)"))
+    partials.write.mode("overwrite").parquet(os.path.join(table_path, f"date={day.isoformat()}"))
 
 
 def merge_session_rollup_by_date(
     spark: SparkSession, raw_actions: DataFrame, output_dir: str, table: str = "session_rollup_by_date"
 ) -> DataFrame:
-    """Bring every readable stored day up to date, in ascending order; return the sessions.
+    """Bring every readable day of the log and of the table up to date, in ascending order; return the sessions.
 
     A session's steps are its rows, so a day is current when its stored steps
-    equal the log's rows of that day. Such days are skipped: a rerun or a
-    resumed run only does the remaining work.
+    and checksum equal those of the log's rows of that day. Such days are
+    skipped: a rerun or a resumed run only does the remaining work. Days that
+    the log no longer holds are emptied.
     """
     table_path = os.path.join(output_dir, table)
-    log = normalize_actions(raw_actions).where(F.col("date").isNotNull() & F.col("session_id").isNotNull())
-    # One small row per day of the log and of the table.
-    expected = dict(log.groupBy("date").count().collect())
-    stored = dict(read_day_partials(spark, table_path).groupBy("date").agg(F.sum("step_length")).collect())
-    for day in sorted(expected):
-        if stored.get(day) != expected[day]:
-            merge_day(spark, raw_actions, day, table_path)
+    expected = day_checksums(raw_actions)
+    days = read_day_partials(spark, table_path).groupBy("date").agg(F.sum("step_length"), F.max("checksum"))
+    stored = {day: (steps, checksum) for day, steps, checksum in days.collect()}
+    for day in sorted(expected.keys() | stored.keys()):
+        if stored.get(day) != expected.get(day):
+            merge_day(spark, raw_actions, day, table_path, expected.get(day, (0, None))[1])
     return read_session_table(spark, table_path)

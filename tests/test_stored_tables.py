@@ -33,6 +33,18 @@ def test_late_day_and_new_rows_reach_the_session_table(spark, tmp_path):
     assert [(r.step_length, r.visit_length) for r in got.collect()] == [(3, 360)]
 
 
+def test_corrected_and_withdrawn_rows_reach_the_session_table(spark, tmp_path):
+    # Made up for the test: a row replaced by another, a value moved to the next column, and a day that leaves the log.
+    kept, gone = action("2026-03-02", "a", "2026-03-02 1:00:00"), action("2026-03-03", "a", "2026-03-03 1:00:00")
+    clicked = ("2026-03-02", 7, "b", 1, "2026-03-02 2:00:00", None, 3, None, None, None, None, None)
+    moved = ("2026-03-02", 7, "b", 1, "2026-03-02 2:00:00", None, None, 3, None, None, None, None)
+    other = action("2026-03-02", "c", "2026-03-02 3:00:00")
+    for rows in ([kept, clicked, gone], [kept, moved, gone], [kept, other, gone], [kept, other], [other]):
+        log = spark.createDataFrame(rows, ACTION_SCHEMA)
+        got = merge_session_rollup_by_date(spark, log, str(tmp_path))
+        assert spark_rows(got) == spark_rows(session_rollup(normalize_actions(log)))
+
+
 def test_second_file_of_a_day_keeps_the_first(spark, tmp_path):
     base, out = tmp_path / "in", str(tmp_path / "out")
     log = str(base / "user_visit_action.parquet")
