@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clicklens import jobs
@@ -56,6 +58,23 @@ def test_second_file_of_a_day_keeps_the_first(spark, tmp_path):
         assert jobs.ingest_user_visit_action(spark, str(base), out).count() == 2
 
 
+def test_new_version_of_a_file_replaces_all_its_rows(spark, tmp_path):
+    # Made up for the test: a corrected date, an unreadable one, a row that gets its session id, and a version without rows.
+    log, out = tmp_path / "in" / "user_visit_action.parquet", str(tmp_path / "out")
+    log.mkdir(parents=True)
+    late, right = action("2026-03-03", "a", "2026-03-02 1:00:00"), action("2026-03-02", "a", "2026-03-02 1:00:00")
+    unread, lost = action("soon", "b", "2026-03-02 1:00:00"), action("2026-03-02", None, "2026-03-02 1:00:00")
+    for rows in ([late, unread, lost], [right], [lost], [right, unread], []):
+        columns = zip(*rows, strict=True) if rows else [[]] * len(ACTION_SCHEMA)
+        types = {"string": pa.string(), "bigint": pa.int64()}
+        table = {f.name: pa.array(list(c), types[f.dataType.simpleString()]) for f, c in zip(ACTION_SCHEMA, columns, strict=True)}
+        pq.write_table(pa.table(table), log / "part 1.parquet")
+        stored = jobs.ingest_user_visit_action(spark, str(tmp_path / "in"), out)
+        assert spark_rows(stored) == spark_rows(normalize_actions(spark.createDataFrame([r for r in rows if r[2]], ACTION_SCHEMA)))
+        kept = spark.read.schema(ACTION_SCHEMA).parquet(os.path.join(out, "user_visit_action_quarantine"))
+        assert kept.count() == sum(r[2] is None for r in rows)
+
+
 def test_rerun_with_an_empty_cohort_clears_the_results(spark, tmp_path):
     base, out = tmp_path / "in", str(tmp_path / "out")
 
