@@ -24,9 +24,8 @@ VECTOR = 12
 #: A word seen in fewer windows than this has no vector of its own.
 MIN_WINDOWS = 3
 TRIPLE_ROWS = 8192
-#: The network learns from at most this many documents of each label, and this many windows of each.
+#: The network learns from the whole texts of at most this many documents of each label.
 SAMPLE_DOCUMENTS = 1200
-SAMPLE_WINDOWS = 5
 MIN_STEPS = 150
 #: Share of windows expected to be toxic; the network learns from both labels in equal parts and corrects for it afterwards.
 PRIOR = 0.05
@@ -72,13 +71,13 @@ def _summed(rows: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, length and text of every window; successive windows share words, and all words are covered."""
+def windows(bounds: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, length and text of every window; windows start ``stride`` words apart, and all words are covered."""
     counts = np.diff(bounds)
-    n = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STRIDE)), 0)
+    n = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // stride)), 0)
     doc = np.repeat(np.arange(len(counts)), n)
     place = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
-    first = bounds[:-1][doc] + place * STRIDE
+    first = bounds[:-1][doc] + place * stride
     return first, np.minimum(WINDOW, bounds[1:][doc] - first), doc
 
 
@@ -237,10 +236,10 @@ def learn_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityNetwork:
     Most of a toxic document may be clean. So two networks first learn from
     half of the windows each and judge the other half, and a window labelled
     toxic teaches the final network the more, the more toxic it looks to the
-    one that never saw it.
+    one that never saw it. So these windows share no words.
     """
     text = read_text(texts)
-    first, length, doc = windows(text.bounds)
+    first, length, doc = windows(text.bounds, WINDOW)
     labels = np.asarray(labels, np.float32)[doc]
     steps = np.arange(WINDOW)
     inside = steps < length[:, None]
@@ -257,26 +256,14 @@ def learn_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityNetwork:
     return ToxicityNetwork(vocabulary).learn(text, first, length, labels, weight)
 
 
-def labelled_windows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, label): up to ``SAMPLE_WINDOWS`` evenly spread windows of a bounded sample of labelled documents outside fold 0."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, label): the whole texts of a bounded sample of labelled documents outside fold 0."""
     known = labels.where(F.col("toxic").isin(0, 1)).where(labelled_fold() != 0).select(
         F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = [known.where(F.col("label") == label).orderBy(*order).limit(SAMPLE_DOCUMENTS) for label in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label")  # at most 2 x SAMPLE_DOCUMENTS rows
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
-            rows = []
-            for text, label in zip(texts, batch.column("label").to_pylist(), strict=True):
-                words = text.split()
-                n = -(-len(words) // WINDOW)
-                for i in range(min(n, SAMPLE_WINDOWS)):
-                    at = WINDOW * (i * n // min(n, SAMPLE_WINDOWS))
-                    rows.append((" ".join(w[:64] for w in words[at : at + WINDOW]), label))
-            yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "label"])
-
-    return sample.mapInArrow(cut, "text string, label int")
+    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # at most 2 x SAMPLE_DOCUMENTS labels
+    return sample.select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -287,7 +274,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     examples of both labels. Repeated rows score alike; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    examples = sorted((r.text, r.label) for r in labelled_windows(docs, labels).collect())
+    examples = sorted((r.text, r.label) for r in labelled_sample(docs, labels).collect())
     network = None
     if len({label for _, label in examples}) == 2:
         network = learn_toxicity([t for t, _ in examples], np.array([label for _, label in examples]))

@@ -225,6 +225,21 @@ def test_scores_on_held_out_documents(spark):
         assert right >= 0.9 * len(held) > 50
 
 
+def test_toxicity_is_learned_from_whole_texts(spark):
+    """The made-up insults of a text stand in every other stretch of 48 words, from the second on."""
+    rows = []
+    for i in range(150):
+        words = prose(i, 480).split()
+        if i % 2:
+            for at in range(48, 480, 96):
+                words[at + 10 : at + 40 : 6] = ["vilething"] * 5
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, toxic) for i, _, toxic in rows], LABELS)
+    held = [r for r in toxicity.score_toxicity(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted == r.doc_id % 2 for r in held) >= 0.9 * len(held) > 15
+
+
 def test_empty_tables_give_no_rows(spark):
     docs, known = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], LABELS)
     results = [repeats.remove_repeats(docs), near_duplicates.group_near_duplicates(docs), secrets.find_secrets(docs),
