@@ -4,9 +4,8 @@ A passage counts if it is at least ``LENGTH`` bytes long. Every window of that
 length is assigned to the least hash of its 12-byte parts, so equal windows of any two
 documents meet in one bucket; windows in a row with the same least hash travel
 as one stretch of text. A bucket's windows are sorted as suffixes: a multikey
-quicksort on 8-byte words orders them to a shallow depth, and blind tries, which
-look only at the words in which their members differ, order the groups that
-share a long prefix. Equal windows then stand together.
+quicksort on 8-byte words orders them, and passes over the deeper words in which
+all members of a group are equal. Equal windows then stand together.
 """
 
 from __future__ import annotations
@@ -89,7 +88,7 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, doc: np.ndarray, group: n
         word = np.ascontiguousarray(words[at[order] + depth]).view(">u8").ravel().astype(np.uint64)
         first = _groups(group)
         sizes = np.diff(np.append(first, len(group)))
-        if depth in DEEP:  # a trie node without a branch here is passed over blindly
+        if depth in DEEP:  # a group with one word here needs no sorting
             differs = np.repeat(np.minimum.reduceat(word, first) != np.maximum.reduceat(word, first), sizes)
         else:
             differs = np.ones(len(group), bool)
