@@ -1,8 +1,8 @@
 """The operators applied to the tables of a folder: one function per job, (spark, base_dir) -> DataFrame.
 
 ``base_dir`` holds ``documents.parquet`` (doc_id, text, lang, source,
-n_chars), ``labels.parquet`` (doc_id, quality, toxic) and
-``benchmark.parquet`` (item_id, text).
+n_chars), ``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet``
+(item_id, text) and ``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.llm import (
-    contamination, fingerprints, language, near_duplicates, packing, personal_data, quality, repeats, secrets,
-    toxicity,
+    contamination, fill_in_middle, fingerprints, language, near_duplicates, packing, personal_data, quality, repeats,
+    secrets, spelling, toxicity, vector_search,
 )
 
 
@@ -74,3 +75,22 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return repeats.remove_repeats(read(spark, base_dir, "documents"))
+
+
+def document_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents."""
+    return spelling.group_spellings(spelling.words_of(read(spark, base_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str, every: int = 100, k: int = 10) -> DataFrame:
+    """For every vector whose id is divisible by ``every``, the ``k`` others with the greatest inner product."""
+    vectors = read(spark, base_dir, "embeddings")
+    return vector_search.nearest(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def documents_with_moved_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document as rearranged for fill-in-the-middle training, and of the text restored from that."""
+    moved = fill_in_middle.rearrange(read(spark, base_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
