@@ -15,24 +15,32 @@ tables and state of different action logs never mix.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
+from clicklens.operators import cooccurrence as together
 from clicklens.operators import keywords as kw
 from clicklens.operators import sessions as ses
 from clicklens.operators import stats as st
+from clicklens.operators.retention import user_retention as returning_users
+from clicklens.operators.search import search_conversion as credit_searches
 from clicklens.plans import report as rep
+from clicklens.plans import report_diff as diff
+from clicklens.plans import visits
 from clicklens.plans.cohort import TaskCohorts, build_task_cohorts
-from clicklens.plans.tasks import collect_runnable_tasks, get_task, latest_runnable_task_id
+from clicklens.plans.queue import Report
+from clicklens.plans.queue import process_request_queue as serve_queue
+from clicklens.plans.tasks import TaskParams, collect_runnable_tasks, get_task, latest_runnable_task_id
 from clicklens.plans.tasks import load_session_tasks as parse_tasks
 from clicklens.schemas import ACTION_COLUMNS, SESSION_COLUMNS, USER_ATTRIBUTE_COLUMNS
 from clicklens.session import default_output_dir, qualified_path
 from clicklens.sinks.parquet import replace_task_rows, write_table
 from clicklens.sources.tables import (
-    ACTIONS_TABLE, CATALOG_PREFIX, read_actions, read_tasks, read_users, register_views,
+    ACTIONS_TABLE, CATALOG_PREFIX, catalog_name, read_actions, read_tasks, read_users, table_path,
 )
 from clicklens.sources.tables import scan_catalog_table as catalog_table
 
@@ -74,16 +82,15 @@ def scan_actions_date_range(
     return act.scan_actions_date_range(read_actions(spark, base_dir), start_date, end_date)
 
 
-def scan_catalog_table(spark: SparkSession, base_dir: str, name: str = ACTIONS_TABLE) -> DataFrame:
-    """Every row of a catalog table or temporary view, unchanged.
+def scan_catalog_table(spark: SparkSession, base_dir: str = CATALOG_PREFIX, name: str = ACTIONS_TABLE) -> DataFrame:
+    """Every row of a catalog table or temporary view, unchanged; a name that the catalog lacks is an error.
 
-    The folder's tables are first registered as temporary views under their
-    own names; a name that the catalog lacks is an error. Any job reads the
-    catalog itself if ``base_dir`` is ``catalog:`` or ``catalog:<database>``.
+    ``base_dir`` is ``catalog:`` or ``catalog:<database>``, as for every other job
+    that is to read the catalog. A folder is refused: its files are not in the catalog.
     """
     if not base_dir.startswith(CATALOG_PREFIX):
-        register_views(spark, base_dir)
-    return catalog_table(spark, name)
+        raise ValueError(f"{base_dir} is not a catalog; give catalog: or catalog:<database>")
+    return catalog_table(spark, catalog_name(base_dir, name))
 
 
 def explode_category_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,15 +389,19 @@ def session_report(
     seed: str = "42",
     output_dir: str | None = None,
     jdbc: dict | None = None,
+    day_partials: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one request end to end and write its five result tables; rows written per table."""
+    """Run one request end to end and write its five result tables; rows written per table.
+
+    ``day_partials``, such as :func:`stream_session_partials` keeps, replace the log as the source of sessions.
+    """
     raw_tasks = read_tasks(spark, base_dir)
     if task_id is None:
         task_id = latest_runnable_task_id(raw_tasks)
     task = get_task(load_session_tasks(spark, base_dir), task_id)
     out = output_dir or (None if jdbc else os.path.join(_source_output(spark, base_dir, None), "session_report"))
     counts = rep.run_session_report(
-        spark, read_actions(spark, base_dir), read_users(spark, base_dir), [task], out, jdbc, n, k, seed
+        spark, read_actions(spark, base_dir), read_users(spark, base_dir), [task], out, jdbc, n, k, seed, day_partials
     )
     return counts.select("table_name", "row_count")
 
@@ -423,6 +434,85 @@ def session_report_all_tasks(
     )
 
 
+def task_page_conversion(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Store how often one request's cohort moves from each page to each next page."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "page_conversion", tc, visits.task_page_conversion(tc))
+
+
+def task_area_top_product(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ``k`` products that one request's cohort clicked most in each city."""
+    tc = _task_cohorts(spark, base_dir, task_id)
+    return _stored_result(spark, base_dir, output_dir, "area_top_product", tc, visits.task_area_top_product(tc, k))
+
+
+def process_request_queue(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve every waiting request with the report of its type; return the request table as it then stands."""
+    out = _source_output(spark, base_dir, output_dir)
+    actions, users = read_actions(spark, base_dir), read_users(spark, base_dir)
+
+    def stores(table: str, report: Callable[[TaskCohorts], DataFrame]) -> Report:
+        def run(tasks: Sequence[TaskParams]) -> None:
+            rows = report(build_task_cohorts(spark, actions, users, tasks))
+            replace_task_rows(rows, out, table, [t.task_id for t in tasks])
+
+        return run
+
+    reports = {
+        "session_analysis": lambda tasks: rep.run_session_report(spark, actions, users, tasks, os.path.join(out, "session_report")),
+        "page_conversion": stores("page_conversion", visits.task_page_conversion),
+        "area_top_product": stores("area_top_product", visits.task_area_top_product),
+    }
+    queue = read_tasks(spark, base_dir)
+    return serve_queue(spark, queue, out, reports).select("task_id", "task_type", "task_status", "start_time", "finish_time")
+
+
+def task_report_diff(
+    spark: SparkSession, base_dir: str, task_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """What late rows changed in one request's report: run over the log without them, then over the whole log.
+
+    Both runs stay stored; :func:`clicklens.plans.report_diff.compare_report_runs` compares any two.
+    """
+    raw_tasks = read_tasks(spark, base_dir)
+    task = get_task(parse_tasks(raw_tasks), latest_runnable_task_id(raw_tasks) if task_id is None else task_id)
+    out, log, users = _source_output(spark, base_dir, output_dir), read_actions(spark, base_dir), read_users(spark, base_dir)
+    runs = [diff.store_report_run(spark, rows, users, task, out) for rows in (diff.without_late_rows(log), log)]
+    return diff.compare_report_runs(spark, *runs, task.task_id)
+
+
+# ---------------------------------------------------------------- behaviour across sessions
+
+
+def search_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per searched keyword: sessions, and those with an order or payment credited to it."""
+    return credit_searches(typed_actions(spark, base_dir))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the users first seen on each day, how many come back on each later day."""
+    return returning_users(typed_actions(spark, base_dir))
+
+
+def products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products ordered in the same session, with their lift."""
+    return together.products_ordered_together(typed_actions(spark, base_dir))
+
+
+def category_coclick_components(spark: SparkSession, base_dir: str, m: int = 50) -> DataFrame:
+    """Clusters of categories that at least ``m`` sessions click together."""
+    return together.category_coclick_components(sessions(spark, base_dir), m)
+
+
+def category_coclick_rank(spark: SparkSession, base_dir: str, m: int = 50) -> DataFrame:
+    """Categories by centrality among those that at least ``m`` sessions click together."""
+    return together.category_coclick_rank(sessions(spark, base_dir), m)
+
+
 # ---------------------------------------------------------------- loading
 
 
@@ -504,8 +594,9 @@ def _source_output(spark: SparkSession, base_dir: str, output_dir: str | None) -
 
 
 def _action_source(base_dir: str) -> str:
-    from clicklens.sources.tables import ACTIONS_TABLE, table_path
-
+    """Where a stream reads the action log: a path, or ``catalog:`` and a table's name."""
+    if base_dir.startswith(CATALOG_PREFIX):
+        return CATALOG_PREFIX + catalog_name(base_dir, ACTIONS_TABLE)
     return table_path(base_dir, ACTIONS_TABLE)
 
 
@@ -516,6 +607,13 @@ def stream_session_rollup(spark: SparkSession, base_dir: str, output_dir: str |
     return streams.stream_session_rollup(spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir))
 
 
+def stream_session_partials(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-session, per-day summaries maintained from the action stream, for batch reports to read."""
+    from clicklens.streaming import jobs as streams
+
+    return streams.stream_session_partials(spark, _action_source(base_dir), _source_output(spark, base_dir, output_dir))
+
+
 def stream_category_scorecard(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running category scorecard from the action stream."""
     from clicklens.streaming import jobs as streams

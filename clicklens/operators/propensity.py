@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +62,11 @@ def session_features(actions: DataFrame, users: DataFrame) -> DataFrame:
 def session_purchase_propensity(
     actions: DataFrame, users: DataFrame, seed: str = "42", train_fraction: float = 0.8
 ) -> DataFrame:
-    """Every session with its split (train or test), label and predicted payment probability."""
+    """Every session with its split (train or test), label and predicted payment probability.
+
+    The model's coefficients score the sessions as a plain expression, so scoring
+    stays in generated code and ships no model object to the executors.
+    """
     features = session_features(actions, users).withColumn(
         "split", F.when(hash_fraction(seed, F.col("session_id")) < F.lit(train_fraction), "train").otherwise("test")
     )
@@ -74,11 +77,14 @@ def session_purchase_propensity(
         ]
     )
     model = pipeline.fit(features.where(F.col("split") == "train"))
-    scored = model.transform(features)
-    return scored.select(
+    regression = model.stages[-1]
+    margin = F.lit(float(regression.intercept))
+    for column, weight in zip(FEATURE_COLUMNS, regression.coefficients.toArray().tolist(), strict=True):
+        margin += F.col(column) * weight
+    return features.select(
         "session_id",
         "user_id",
         "split",
         F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
+        (1 / (1 + F.exp(-margin))).alias("probability"),
     )

@@ -211,14 +211,22 @@ def build_task_cohorts(
     raw_actions: DataFrame,
     users: DataFrame,
     tasks: Sequence[TaskParams],
+    day_partials: DataFrame | None = None,
 ) -> TaskCohorts:
-    """Per-request sessions, cohorts and category counts for a batch of requests."""
+    """Per-request sessions, cohorts and category counts for a batch of requests.
+
+    ``day_partials``, the stored summaries per session and day, replace the log
+    as the source of sessions; category counts and detail rows still read the log.
+    """
     tasks = list(tasks)
     if not tasks:
         raise ValueError("no tasks given")
     typed = normalize_actions(scan_for_tasks(raw_actions, tasks))
     events = explode_category_events(typed, keep=["date"]).where(F.col("session_id").isNotNull())
-    if len(tasks) == 1:
+    if day_partials is not None:
+        sessions = merge_session_partials(tag_tasks(day_partials, tasks), keys=["task_id"])
+        category_partials = kind_counts(events, "category_id", keys=["session_id", "date"])
+    elif len(tasks) == 1:
         # The scan already holds exactly the request's range: one rollup, no day partials to merge.
         task_key = F.lit(tasks[0].task_id).cast("bigint").alias("task_id")
         sessions = session_rollup(typed).select(task_key, "*")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from clicklens.operators.actions import date_range_condition, normalize_actions
 from clicklens.operators.sessions import merge_session_partials, session_day_partials
 from clicklens.schemas import ACTION_COLUMNS
+from clicklens.session import path_exists
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -36,16 +37,9 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_day_partials(spark: SparkSession, path: str) -> DataFrame:
     """The stored partial rollups (none when nothing is stored yet)."""
-    if not _table_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], PARTIAL_SCHEMA)
     return spark.read.schema(PARTIAL_SCHEMA).parquet(path)
 

@@ -31,13 +31,16 @@ from clicklens.schemas import ID_LIST_COLUMNS, RATIO_COLUMNS
 from clicklens.sinks.jdbc import append_jdbc
 from clicklens.sinks.parquet import replace_task_rows
 
-RESULT_TABLES = [
-    "session_aggr_stat",
-    "session_random_extract",
-    "session_detail",
-    "top10_category",
-    "top10_session",
-]
+#: The stored result tables and their columns; all are partitioned by task_id.
+RESULT_SCHEMAS = {
+    "session_aggr_stat": "task_id bigint, session_count bigint, " + ", ".join(f"`{c}` double" for c in RATIO_COLUMNS),
+    "session_random_extract": "task_id bigint, session_id string, start_time string, search_keywords string, click_category_ids string",
+    "session_detail": "task_id bigint, user_id bigint, session_id string, page_id bigint, action_time string, search_keyword string, "
+    "click_category_id bigint, click_product_id bigint, " + ", ".join(f"{c} string" for c in ID_LIST_COLUMNS),
+    "top10_category": "task_id bigint, category_id bigint, click_count bigint, order_count bigint, pay_count bigint",
+    "top10_session": "task_id bigint, category_id bigint, session_id string, click_count bigint",
+}
+RESULT_TABLES = list(RESULT_SCHEMAS)
 
 
 def task_ids_frame(spark: SparkSession, tasks: Sequence[TaskParams]) -> DataFrame:
@@ -201,6 +204,7 @@ def run_session_report(
     n: int = 100,
     k: int = 10,
     seed: str = "42",
+    day_partials: DataFrame | None = None,
 ) -> DataFrame:
     """Run the report for ``tasks`` and write the five result tables; return rows written.
 
@@ -209,13 +213,14 @@ def run_session_report(
     ``properties``, ``batch_size``, ``num_partitions``), are appended to
     relational tables of the same names. Requests are served in passes of up
     to :data:`MAX_TASKS_PER_PASS`, each pass reading the action log once.
+    Given ``day_partials``, sessions are formed from these stored summaries instead of the log.
     Returns ``(task_id, table_name, row_count)``: the rows written per task.
     """
     if output_dir is None and jdbc is None:
         raise ValueError("give an output_dir, a jdbc target or both")
     counts: list[tuple[int, str, int]] = []
     for batch in _chunks(list(tasks), MAX_TASKS_PER_PASS):
-        tc = build_task_cohorts(spark, raw_actions, users, batch).persist()
+        tc = build_task_cohorts(spark, raw_actions, users, batch, day_partials).persist()
         try:
             frames = report_frames(spark, tc, n=n, k=k, seed=seed, keep=True).as_dict()
             per_table: dict[str, dict[int, int]] = {}

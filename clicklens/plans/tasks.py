@@ -192,16 +192,9 @@ def collect_runnable_tasks(typed_tasks: DataFrame) -> list[TaskParams]:
 
 def latest_runnable_task_id(raw_tasks: DataFrame) -> int:
     """The most recently created runnable request (by create_time, ties by the larger id)."""
-    runnable = raw_tasks.where(
-        (F.col("task_type") == SESSION_TASK_TYPE) & F.json_object_keys("task_param").isNotNull()
-    )
-    rows = (
-        runnable
-        .orderBy(F.col("create_time").desc(), F.col("task_id").desc())
-        .select("task_id")
-        .limit(1)
-        .collect()
-    )
+    runnable = runnable_tasks(load_session_tasks(raw_tasks)).select("task_id")
+    latest = raw_tasks.join(runnable, "task_id", "left_semi").orderBy(F.col("create_time").desc(), F.col("task_id").desc())
+    rows = latest.select("task_id").limit(1).collect()
     if not rows:
         raise KeyError("no runnable session-analysis task")
     return rows[0]["task_id"]

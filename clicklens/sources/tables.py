@@ -27,10 +27,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def catalog_name(base_dir: str, name: str) -> str:
+    """The full name of a table in the catalog that ``base_dir`` stands for; a name with a database stays as it is."""
+    database = base_dir.removeprefix(CATALOG_PREFIX)
+    return f"{database}.{name}" if database and "." not in name else name
+
+
 def _read(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
     if base_dir.startswith(CATALOG_PREFIX):
-        database = base_dir.removeprefix(CATALOG_PREFIX)
-        return scan_catalog_table(spark, f"{database}.{name}" if database else name).select(schema.names)
+        return scan_catalog_table(spark, catalog_name(base_dir, name)).select(schema.names)
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
@@ -49,12 +54,6 @@ def read_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read(spark, base_dir, TASKS_TABLE, TASK_SCHEMA)
 
 
-def register_views(spark: SparkSession, base_dir: str) -> None:
-    """Make the folder's tables temporary views under their own names."""
-    for name, read in ((ACTIONS_TABLE, read_actions), (USERS_TABLE, read_users), (TASKS_TABLE, read_tasks)):
-        read(spark, base_dir).createOrReplaceTempView(name)
-
-
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """A table by name from the session catalog: a temp view, or a Hive or other catalog table."""
     return spark.table(name)

@@ -14,19 +14,20 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.times import hour_of
 from clicklens.functions.buckets import in_bucket
 from clicklens.operators.actions import date_range_condition, normalize_actions
 from clicklens.operators.categories import category_scorecard, top_categories
-from clicklens.operators.sessions import dedupe_users, session_rollup
+from clicklens.operators.sessions import PARTIAL_COLUMNS, dedupe_users, session_day_partials, session_rollup
 from clicklens.operators.stats import STEP_COUNT_COLUMNS, VISIT_COUNT_COLUMNS, bucket_ratios
 from clicklens.plans.cohort import task_filter_literals
 from clicklens.plans.tasks import TaskParams
 from clicklens.schemas import STEP_LENGTH_BUCKETS, USER_ATTRIBUTE_COLUMNS, VISIT_LENGTH_BUCKETS
-from clicklens.streaming.changelog import Changelog, _exists, read_action_stream, state_location
+from clicklens.session import path_exists
+from clicklens.streaming.changelog import Changelog, read_action_stream, state_location
 
 
 def _run(
@@ -54,11 +55,14 @@ def _changelog_job(
     keys: list[str],
     max_files_per_trigger: int | None,
     after_batch: Callable[[Changelog, DataFrame, int], None] | None = None,
+    record: Callable[[DataFrame], DataFrame] = lambda updates: updates,
 ) -> Changelog:
+    """Run the stream and log ``record`` of each micro-batch's updates."""
     stream = build(read_action_stream(spark, source, max_files_per_trigger))
-    log = Changelog(spark, os.path.join(output_dir, name, "changes"), keys, stream.schema)
+    log = Changelog(spark, os.path.join(output_dir, name, "changes"), keys, record(stream).schema)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
+        updates = record(updates)
         updates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if after_batch is not None:
@@ -88,6 +92,27 @@ def stream_session_rollup(
     return log.latest()
 
 
+def stream_session_partials(
+    spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per-session, per-stored-day summaries kept current as rows arrive.
+
+    Any date range's sessions are the merge of its days, so batch reports can
+    form their sessions from this table instead of the log
+    (``day_partials`` of :func:`clicklens.plans.cohort.build_task_cohorts`).
+    """
+    log = _changelog_job(
+        spark,
+        source,
+        output_dir,
+        "stream_session_partials",
+        lambda s: session_day_partials(normalize_actions(s)),
+        ["session_id", "date"],
+        max_files_per_trigger,
+    )
+    return log.latest().select("session_id", "date", *PARTIAL_COLUMNS)
+
+
 def stream_category_scorecard(
     spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -150,26 +175,26 @@ def stream_top_categories(
 # ---------------------------------------------------------------- per-session contributions
 
 
-def _bucket_items(sessions: DataFrame, keys: list[str]) -> DataFrame:
-    """One ``(keys, measure, bucket)`` row for each bucket a session falls in, plus a ``count`` row."""
-    visit, step = F.col("visit_length"), F.col("step_length")
+def _bucket_items() -> Column:
+    """The buckets that a session falls in, as an array of (measure, bucket), with a ``count`` entry."""
     items = [F.struct(F.lit("count").alias("measure"), F.lit("").alias("bucket"))]
-    for label, low, high in VISIT_LENGTH_BUCKETS:
-        items.append(F.when(in_bucket(visit, low, high), F.struct(F.lit("visit_length").alias("measure"), F.lit(label).alias("bucket"))))
-    for label, low, high in STEP_LENGTH_BUCKETS:
-        items.append(F.when(in_bucket(step, low, high), F.struct(F.lit("step_length").alias("measure"), F.lit(label).alias("bucket"))))
-    return sessions.select(*keys, F.inline(F.array_compact(F.array(*items))))
+    for measure, buckets in (("visit_length", VISIT_LENGTH_BUCKETS), ("step_length", STEP_LENGTH_BUCKETS)):
+        for label, low, high in buckets:
+            item = F.struct(F.lit(measure).alias("measure"), F.lit(label).alias("bucket"))
+            items.append(F.when(in_bucket(F.col(measure), low, high), item))
+    return F.array_compact(F.array(*items))
+
 
+def _write_deltas(deltas_path: str) -> Callable[[Changelog, DataFrame, int], None]:
+    """Per batch: +1 for each updated session's new buckets, -1 for those it was last counted in.
 
-def _delta_writer(
-    deltas_path: str, contributions: Callable[[DataFrame], DataFrame]
-) -> Callable[[Changelog, DataFrame, int], None]:
-    """Per batch: +1 for each updated session's new contribution, -1 for its previous one."""
+    The logged buckets are what is retracted, so a session leaves exactly
+    what it added, whatever has changed in other tables since.
+    """
 
     def write(log: Changelog, updates: DataFrame, batch_id: int) -> None:
-        previous = log.latest(before=batch_id, only=updates)
-        new = contributions(updates).withColumn("delta", F.lit(1))
-        old = contributions(previous).withColumn("delta", F.lit(-1))
+        new = updates.select(F.inline("items")).withColumn("delta", F.lit(1))
+        old = log.latest(before=batch_id, only=updates).select(F.inline("items")).withColumn("delta", F.lit(-1))
         delta = new.unionByName(old).groupBy("measure", "bucket").agg(F.sum("delta").cast("bigint").alias("delta"))
         delta.write.mode("overwrite").parquet(os.path.join(deltas_path, f"batch_id={batch_id}"))
 
@@ -177,7 +202,7 @@ def _delta_writer(
 
 
 def _summed_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
-    if not _exists(spark, deltas_path):
+    if not path_exists(spark, deltas_path):
         return spark.createDataFrame([], "measure string, bucket string, total bigint")
     return (
         spark.read.schema("measure string, bucket string, delta bigint, batch_id long")
@@ -200,7 +225,8 @@ def stream_session_length_histogram(
         lambda s: session_rollup(normalize_actions(s)),
         ["session_id"],
         max_files_per_trigger,
-        after_batch=_delta_writer(deltas, lambda df: _bucket_items(df, [])),
+        after_batch=_write_deltas(deltas),
+        record=lambda sessions: sessions.select("session_id", _bucket_items().alias("items")),
     )
     totals = _summed_deltas(spark, deltas)
     labels = [("visit_length", label) for label, _, _ in VISIT_LENGTH_BUCKETS] + [
@@ -232,9 +258,12 @@ def stream_task_session_aggr_stat(
     name = f"stream_task_session_aggr_stat_{task.task_id}"
     deltas = os.path.join(output_dir, name, "deltas")
 
-    def in_cohort(sessions: DataFrame) -> DataFrame:
-        members = sessions.where(F.col("user_id") != 0).join(dim, "user_id", "inner").where(cohort_filter)
-        return _bucket_items(members, [])
+    def cohort_items(sessions: DataFrame) -> DataFrame:
+        """Every updated session, with no buckets if it isn't in the cohort."""
+        known = F.col("registered") & (F.col("user_id") != 0) & cohort_filter
+        with_users = sessions.join(dim.withColumn("registered", F.lit(True)), "user_id", "left")
+        items = F.when(F.coalesce(known, F.lit(False)), _bucket_items()).otherwise(F.array())
+        return with_users.select("session_id", items.alias("items"))
 
     def build(raw: DataFrame) -> DataFrame:
         in_range = raw.where(date_range_condition(F.col("date"), task.start_date, task.end_date))
@@ -242,7 +271,7 @@ def stream_task_session_aggr_stat(
 
     _changelog_job(
         spark, source, output_dir, name, build, ["session_id"], max_files_per_trigger,
-        after_batch=_delta_writer(deltas, in_cohort),
+        after_batch=_write_deltas(deltas), record=cohort_items,
     )
     totals = {(r["measure"], r["bucket"]): r["total"] for r in _summed_deltas(spark, deltas).collect()}
     counts = {"session_count": totals.get(("count", ""), 0)}
