@@ -389,3 +389,65 @@ STREAM_SESSION_ROLLUP_SQL = SESSION_ROLLUP_SQL
 STREAM_CATEGORY_SCORECARD_SQL = CATEGORY_SCORECARD_SQL
 STREAM_TOP_CATEGORIES_SQL = TOP_CATEGORIES_SQL
 STREAM_SESSION_LENGTH_HISTOGRAM_SQL = SESSION_LENGTH_HISTOGRAM_SQL
+
+# Each order and payment credited to the keywords its session searched last.
+SEARCH_CONVERSION_SQL = f"""
+WITH a AS (SELECT * FROM ({NORMALIZE_ACTIONS_SQL}) t WHERE session_id IS NOT NULL AND action_time IS NOT NULL),
+s AS (SELECT DISTINCT session_id, action_time, search_keyword AS keyword FROM a WHERE search_keyword IS NOT NULL),
+e AS (
+  SELECT session_id, action_time, order_category_ids IS NOT NULL OR order_product_ids IS NOT NULL AS ordered,
+    pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL AS paid,
+    (SELECT max(s.action_time) FROM s WHERE s.session_id = a.session_id AND s.action_time <= a.action_time) AS searched
+  FROM a
+),
+c AS (
+  SELECT s.keyword, s.session_id, coalesce(bool_or(e.ordered), false) AS ordered, coalesce(bool_or(e.paid), false) AS paid
+  FROM s LEFT JOIN e ON e.session_id = s.session_id AND e.searched = s.action_time
+  GROUP BY s.keyword, s.session_id
+)
+SELECT keyword, count(*) AS sessions, count(*) FILTER (ordered) AS order_sessions, count(*) FILTER (paid) AS pay_sessions,
+  count(*) FILTER (ordered) / count(*) AS order_rate
+FROM c GROUP BY keyword
+"""
+
+# Users active on later days, by the day they were first seen.
+USER_RETENTION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, CAST(action_time AS DATE) AS day FROM ({NORMALIZE_ACTIONS_SQL}) t
+  WHERE action_time IS NOT NULL AND user_id <> 0
+),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
+n AS (SELECT first_day, count(*) AS newcomers FROM f GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INT) AS days_after, count(*) AS users, count(*) / any_value(newcomers) AS rate
+FROM d JOIN f USING (user_id) JOIN n USING (first_day) GROUP BY first_day, days_after
+"""
+
+# Pairs of products that share a session's basket, and their lift.
+PRODUCTS_ORDERED_TOGETHER_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT session_id, unnest(order_product_ids) AS product FROM ({NORMALIZE_ACTIONS_SQL}) t WHERE session_id IS NOT NULL
+),
+c AS (SELECT product, count(*) AS n FROM b GROUP BY product),
+p AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS sessions
+      FROM b x JOIN b y ON x.session_id = y.session_id AND x.product < y.product GROUP BY ALL)
+SELECT product_a, product_b, sessions,
+  sessions * (SELECT count(DISTINCT session_id) FROM b) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.product = product_a JOIN c cb ON cb.product = product_b
+"""
+
+
+def coclick_components_sql(min_sessions: int = 50) -> str:
+    """Categories with the smallest category that links of at least ``min_sessions`` common sessions lead to."""
+    return f"""
+WITH RECURSIVE c AS (
+  SELECT DISTINCT session_id, click_category_id AS id FROM ({NORMALIZE_ACTIONS_SQL}) t
+  WHERE session_id IS NOT NULL AND click_category_id IS NOT NULL
+),
+l AS (SELECT x.id AS a, y.id AS b FROM c x JOIN c y ON x.session_id = y.session_id AND x.id <> y.id
+      GROUP BY ALL HAVING count(*) >= {min_sessions}),
+r AS (SELECT DISTINCT id AS category_id, id AS reached FROM c UNION SELECT category_id, b FROM r JOIN l ON l.a = reached)
+SELECT category_id, min(reached) AS component_id, count(*) AS size FROM r GROUP BY category_id
+"""
+
+
+CATEGORY_COCLICK_COMPONENTS_SQL = coclick_components_sql()

@@ -209,3 +209,25 @@ def _histogram_sql(measure: str, buckets) -> str:
 
 VISIT_LENGTH_HISTOGRAM_SQL = _histogram_sql("visit_length", VISIT_LENGTH_BUCKETS)
 STEP_LENGTH_HISTOGRAM_SQL = _histogram_sql("step_length", STEP_LENGTH_BUCKETS)
+
+# Moves from page to page in that cohort's sessions; a visit ends where another page, or nothing, follows.
+TASK_PAGE_CONVERSION_SQL = f"""
+WITH {cohort_ctes(LATEST)},
+steps AS (
+  SELECT task_id, page_id AS from_page, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page
+  FROM (SELECT DISTINCT task_id, session_id, action_time, page_id FROM cohort_actions WHERE page_id IS NOT NULL AND action_time IS NOT NULL) d
+),
+moves AS (SELECT task_id, from_page, to_page, count(*) AS moves FROM steps WHERE to_page IS DISTINCT FROM from_page GROUP BY ALL)
+SELECT task_id, from_page, to_page, moves, moves / sum(moves) OVER (PARTITION BY from_page) AS conversion FROM moves
+"""
+
+# The ten products that cohort clicked most in each city.
+TASK_AREA_TOP_PRODUCT_SQL = f"""
+WITH {cohort_ctes(LATEST)},
+counts AS (
+  SELECT a.task_id, c.city, a.click_product_id AS product_id, count(*) AS click_count
+  FROM cohort_actions a JOIN cohort c ON c.session_id = a.session_id WHERE a.click_product_id IS NOT NULL GROUP BY ALL
+)
+SELECT task_id, city, CAST(row_number() OVER (PARTITION BY city ORDER BY click_count DESC, product_id) AS INT) AS rank, product_id, click_count
+FROM counts QUALIFY rank <= 10
+"""

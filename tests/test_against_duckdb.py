@@ -45,6 +45,10 @@ CASES = {
     "top_categories_by_city": W.TOP_CATEGORIES_BY_CITY_SQL,
     "top_search_keywords": W.TOP_SEARCH_KEYWORDS_SQL,
     "keyword_click_categories": W.KEYWORD_CLICK_CATEGORIES_SQL,
+    "search_conversion": W.SEARCH_CONVERSION_SQL,
+    "user_retention": W.USER_RETENTION_SQL,
+    "products_ordered_together": W.PRODUCTS_ORDERED_TOGETHER_SQL,
+    "category_coclick_components": W.CATEGORY_COCLICK_COMPONENTS_SQL,
     "load_session_tasks": R.LOAD_SESSION_TASKS_SQL,
     "filter_cohort": R.FILTER_COHORT_SQL,
     "join_cohort_actions": R.JOIN_COHORT_ACTIONS_SQL,
@@ -56,6 +60,8 @@ CASES = {
     "task_top10_category": R.TASK_TOP10_CATEGORY_SQL,
     "task_top10_session": R.TASK_TOP10_SESSION_SQL,
     "task_session_detail": R.TASK_SESSION_DETAIL_SQL,
+    "task_page_conversion": R.TASK_PAGE_CONVERSION_SQL,
+    "task_area_top_product": R.TASK_AREA_TOP_PRODUCT_SQL,
     "task_cohort_sizes": R.TASK_COHORT_SIZES_SQL,
     "session_day_partials": W.SESSION_DAY_PARTIALS_SQL,
     "distinct_categories": R.DISTINCT_CATEGORIES_SQL,

@@ -11,8 +11,9 @@ from clicklens import jobs
 from tests.conftest import data_root
 
 
-def test_held_out_ranking(spark):
+def test_held_out_ranking(spark, tmp_path):
     base = os.path.join(data_root(), "sf0.01")
+    jobs.ingest_user_visit_action(spark, base, str(tmp_path))  # a session that has observed a write must score as well
     scored = jobs.session_purchase_propensity(spark, base)
     n_sessions = jobs.session_rollup(spark, base).count()
     assert scored.count() == n_sessions
