@@ -23,9 +23,6 @@ BANDS = 14
 SAMPLES_PER_BAND = 4
 #: Greatest distance of similar texts, with room for rounding.
 REACH = 1 - SIMILARITY + 1e-9
-#: Texts of a bucket that the first search for further links looks at; each later search looks at ``GROWTH`` times as many.
-FIRST_SEARCH = 16
-GROWTH = 8
 #: Documents are counted by shingle in this many counters (512 x 512), whatever the number of shingles.
 COUNTERS = 1 << 18
 _DRAWS = 1 << 16
@@ -157,7 +154,11 @@ def similarities(left: list[str], right: list[str], rarity: np.ndarray) -> np.nd
 
 
 def compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(a, b, apart): the pairs (a, b) with the distance of their texts, 1 less their similarity."""
+    """(a, b, apart): the pairs (a, b) with the distance of their texts, 1 less their similarity.
+
+    The pairs are written first. Spark then knows how many there are, and does not shuffle the texts for a few of them.
+    """
+    pairs = stored(pairs, "pairs")
     both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b"))
 
@@ -208,28 +209,15 @@ def own_shares(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     return held.where("texts = 1").groupBy("id").agg(F.sum("share").alias("own"))
 
 
-def still_apart(members: DataFrame, roots: DataFrame, begin: int) -> DataFrame:
-    """The members of buckets that hold several groups and places from ``begin`` on, with their root and that of the bucket's largest group."""
-    grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"), F.max("place").alias("place"))
-             .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
-                                         F.count("*").alias("groups"), F.max("place").alias("last"))
-             .where((F.col("groups") > 1) & (F.col("last") >= begin)).select("band", "key", "largest"))
-    return stored(grouped.join(mixed, ["band", "key"]), "apart")
-
-
 def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """``roots`` after all links between texts that share a bucket.
 
-    ``members`` has (band, key, id, apart, place): the texts of each bucket,
-    their distance from its first text, and a place, dealt at random below the
-    bucket's size. Only texts of different groups need comparing, and of two
-    such texts one at least began outside the bucket's largest group: a stray.
-    Each search compares strays with the texts at the next places, and the next
-    search looks at more places, but only in buckets that still hold several
-    groups. It ends when no place is left. Texts that share several buckets are
-    compared in the first of them, and of two strays the lesser looks for the
-    greater, so no pair comes up twice.
+    ``members`` has (band, key, id, apart): the texts of each bucket and their
+    distance from its first text. Only texts of different groups need
+    comparing, and of two such texts one at least is outside the bucket's
+    largest group: a stray. Texts that share several buckets are compared in the
+    first of them, and of two strays the lesser looks for the greater, so no
+    pair comes up twice.
 
     Two bounds rule out pairs that can't be similar, so that the texts of a
     large bucket aren't all paired. By the triangle inequality, the distances
@@ -238,29 +226,27 @@ def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame
     text holds, so their similarity s obeys
     1 / (1 - u) + 1 / (1 - v) <= (1 + s) / s.
     """
-    members = still_apart(members, roots, 0)
+    grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
+             .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"))
+             .where("groups > 1").select("band", "key", "largest"))
+    members = stored(grouped.join(mixed, ["band", "key"]), "apart")
     own = own_shares(texts.join(members.select("id").distinct(), "id", "left_semi"), rarity)
     room = F.lit((1 + SIMILARITY) / SIMILARITY + 1e-3)  # with room for rounding
     rest = 1 - F.least(F.coalesce("own", F.lit(0.0)), F.lit(0.999))
     keys = members.groupBy("id").agg(F.collect_list(F.struct("band", "key")).alias("keys"))  # one for each band at most
     earlier = F.transform(F.filter("keys", lambda k: k["band"] < F.col("band")), lambda k: k["key"])
-    members = (members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).join(keys, "id")
-               .select("band", "key", "id", "apart", "place", "need", earlier.alias("earlier"), (F.col("root") != F.col("largest")).alias("stray")))
-    begin, end = 0, FIRST_SEARCH
-    while True:
-        members = still_apart(members, roots, begin)
-        if members.isEmpty():
-            return roots
-        s, o = members.where("stray").alias("s"), members.where((F.col("place") >= begin) & (F.col("place") < end)).alias("o")
-        possible = [F.col("s.band") == F.col("o.band"), F.col("s.key") == F.col("o.key"), F.col("s.root") != F.col("o.root"),
-                    ~F.col("o.stray") | (F.col("s.id") < F.col("o.id")), F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH,
-                    F.col("s.need") + F.col("o.need") <= room, ~F.arrays_overlap("s.earlier", "o.earlier")]
-        pairs = s.join(o, possible).select(F.col("s.id").alias("a"), F.col("o.id").alias("b"))
-        links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
-        if not links.isEmpty():
-            roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
-        members = members.drop("root", "largest")
-        begin, end = end, end * GROWTH
+    members = stored(members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).join(keys, "id").select(
+        "band", "key", "id", "root", "apart", "need", earlier.alias("earlier"), (F.col("root") != F.col("largest")).alias("stray")), "searched")
+    s, o = members.where("stray").alias("s"), members.alias("o")
+    possible = [F.col("s.band") == F.col("o.band"), F.col("s.key") == F.col("o.key"), F.col("s.root") != F.col("o.root"),
+                ~F.col("o.stray") | (F.col("s.id") < F.col("o.id")), F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH,
+                F.col("s.need") + F.col("o.need") <= room, ~F.arrays_overlap("s.earlier", "o.earlier")]
+    pairs = s.join(o, possible).select(F.col("s.id").alias("a"), F.col("o.id").alias("b"))
+    links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
+    if links.isEmpty():
+        return roots
+    return components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -295,11 +281,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(signatures.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
     buckets = texts.select("id", F.posexplode("bands").alias("band", "key")).where("key <> 0")
     heads = buckets.groupBy("band", "key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(buckets.join(heads, ["band", "key"]).select("band", "key", "id", "b", "n"), "buckets")
-    source = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    shared = stored(buckets.join(heads, ["band", "key"]).select("band", "key", "id", "b"), "buckets")
+    ids = stored(shared.select("id").distinct(), "ids")
+    # Most texts share no bucket; only the others are sent to comparisons from here on.
+    source = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi"), "compared-texts")
     to_first = compared(shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), source, rarity)
     members = shared.join(to_first.withColumnRenamed("a", "id"), ["id", "b"], "left").select(
-        "band", "key", "id", F.coalesce("apart", F.lit(0.0)).alias("apart"), F.pmod(F.xxhash64("id", "band"), "n").alias("place"))
+        "band", "key", "id", F.coalesce("apart", F.lit(0.0)).alias("apart"))
     roots = joined_within_buckets(members, components(to_first.where(F.col("apart") <= REACH)), source, rarity)
 
     members = (signatures.select("doc_id", "digest").join(texts.select("digest", "id"), "digest")
