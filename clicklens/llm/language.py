@@ -7,6 +7,7 @@ switching labels spans of words with languages.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from clicklens.llm.blocks import character_tables, code_points, labelled_fold, m
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 10.0
+#: Longer texts are labelled in stretches of so many words; each takes in ``OVERLAP`` more words on either side.
+STRETCH = 4096
+OVERLAP = 64
 #: A language is a candidate for a script that writes at least this share of its learned words.
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
@@ -36,9 +40,17 @@ def _script_of(codes: np.ndarray) -> np.ndarray:
     return of_range[np.searchsorted(list(SCRIPTS), codes, "right") - 1]
 
 
+@functools.cache
+def letter_table() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    letters = np.zeros(0x110000, bool)
+    letters[:0x33480] = [chr(c).isalpha() for c in range(0x33480)]  # none lie beyond
+    return letters
+
+
 @dataclass
 class Words:
-    """Words that begin with a letter, in a block of texts."""
+    """Words that hold a letter, in a block of texts."""
 
     first: np.ndarray
     last: np.ndarray
@@ -52,14 +64,15 @@ def read_words(texts: list[str]) -> Words:
     codes, starts = code_points(texts)
     is_word, lower = character_tables()
     first, last = word_spans(codes)
-    letter = ~((codes[first] >= 48) & (codes[first] <= 57))
-    first, last = first[letter], last[letter]
+    letters = np.append(np.flatnonzero(letter_table()[codes]), len(codes))
+    letter = letters[np.searchsorted(letters, first)]  # the first letter from each word's start on
+    first, last, letter = (x[letter < last] for x in (first, last, letter))
     plain = np.where(is_word[codes], lower[codes], 0).astype(np.uint64)
     around = plain << np.uint64(21)
     around[1:] |= plain[:-1] << np.uint64(42)
     around[:-1] |= plain[1:]
     triples = (mix(around) % np.uint64(BUCKETS)).astype(np.int64)
-    return Words(first, last, np.searchsorted(first, starts), _script_of(codes[first]), triples, starts)
+    return Words(first, last, np.searchsorted(first, starts), _script_of(codes[letter]), triples, starts)
 
 
 @dataclass(frozen=True)
@@ -79,8 +92,22 @@ class LanguageModel:
     def label(self, words: Words) -> np.ndarray:
         """Best language of each word in its text: the path of highest score less the penalties for switching."""
         scores, counts = self.word_scores(words), np.diff(words.bounds)
+        parts = np.maximum(-(-counts // STRETCH), 1)
+        if parts.max(initial=1) == 1:
+            return self._best_path(scores, words.bounds)
+        text = np.repeat(np.arange(len(counts)), parts)
+        begin = words.bounds[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
+        end = np.minimum(begin + STRETCH, words.bounds[text + 1])
+        wide = [np.maximum(begin - OVERLAP, words.bounds[text]), np.minimum(end + OVERLAP, words.bounds[text + 1])]
+        to = np.concatenate(([0], np.cumsum(wide[1] - wide[0])))
+        at = np.arange(to[-1]) + np.repeat(wide[0] - to[:-1], np.diff(to))
+        own = (at >= np.repeat(begin, np.diff(to))) & (at < np.repeat(end, np.diff(to)))
+        return self._best_path(scores[at], to)[own]
+
+    def _best_path(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        counts = np.diff(bounds)
         order = np.argsort(-counts, kind="stable")
-        begin, counts = words.bounds[:-1][order], counts[order]
+        begin, counts = bounds[:-1][order], counts[order]
         states = np.zeros(len(scores), np.int16)
         if not len(scores) or len(self.languages) == 1:
             return states
@@ -149,8 +176,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, lang_pred (the language of most letters), score
     (its share of the letters) and n_spans (stretches of one language). A null
-    text or one without words that begin with a letter gives ``und`` with
-    score 0, as does every text if no language can be learned. Repeated rows
+    text or one without a letter gives ``und`` with score 0, as does every text if no language can be learned. Repeated rows
     are predicted alike; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", "lang")
