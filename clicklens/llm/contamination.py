@@ -8,27 +8,41 @@ long these are. Candidates are then checked by exact shingle containment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.blocks import SHINGLE_WORDS, stored
 
 CONTAINMENT = 0.8
+#: Items of fewer words than a shingle are looked up as they are, if they have at least so many; one or two words prove nothing.
+LEAST_WORDS = 3
 #: A sketch of up to this many hashes (16 MB) is sent to every executor; a larger one is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def shingles(text: str, hashed: bool) -> Column:
-    """Array of the text's shingles of five lower-case words, hashed or as text; fewer words make one shingle, none an empty array."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def words(text: str) -> Column:
+    """The text's runs of letters and digits, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingles(text: str, hashed: bool, lengths: Sequence[int] = ()) -> Column:
+    """Array of the text's shingles of five lower-case words, hashed or as text; fewer words make one shingle, none an empty array.
+
+    ``lengths`` adds the text's runs of so many words.
+    """
 
     def of(ws: Column) -> Column:
-        last = F.greatest(F.size(ws) - (SHINGLE_WORDS - 1), F.lit(1))
-        cut = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(ws, i, SHINGLE_WORDS)) if hashed
-                          else F.array_join(F.slice(ws, i, SHINGLE_WORDS), " "))
-        return F.when(F.size(ws) > 0, cut).otherwise(F.array().cast("array<bigint>" if hashed else "array<string>"))
+        def cut(n: int) -> Column:
+            last = F.greatest(F.size(ws) - (n - 1), F.lit(1))
+            return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(ws, i, n)) if hashed
+                               else F.array_join(F.slice(ws, i, n), " "))
+
+        every = F.concat(*[cut(n) for n in (SHINGLE_WORDS, *lengths)]) if lengths else cut(SHINGLE_WORDS)
+        return F.when(F.size(ws) > 0, every).otherwise(F.array().cast("array<bigint>" if hashed else "array<string>"))
 
-    return F.transform(F.array(words), of)[0]  # binds the words once for all shingles
+    return F.transform(F.array(words(text)), of)[0]  # binds the words once for all shingles
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
@@ -44,20 +58,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items that they contain.
 
     Returns doc_id, item_id, n_shared and containment: the share, 0.8 or more,
-    of the item's distinct 5-word shingles that stand in the document. Case
+    of the item's distinct 5-word shingles that stand in the document. An item
+    of three or four words counts if they stand there in a row, a shorter one
+    only if it is the whole document. Case
     and punctuation don't count. Texts that are null or without words match
     nothing; repeated rows give one pair each id. Empty tables give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     sketches = stored(item_sketches(items), "sketches")
+    count = F.size(words("text"))
+    short = [n for [n] in items.where(count.between(LEAST_WORDS, SHINGLE_WORDS - 1)).select(count).distinct().collect()]
     small = sketches.count() <= BROADCAST_ROWS
-    looked_up = docs.select("doc_id", F.explode(shingles("text", hashed=True)).alias("hash"))
+    looked_up = docs.select("doc_id", F.explode(shingles("text", True, short)).alias("hash"))
     found = looked_up.join(F.broadcast(sketches) if small else sketches, "hash").select("doc_id", "item_id").distinct()
     candidates = stored(found, "candidates")
     wanted = items.select("item_id", F.array_distinct(shingles("text", hashed=False)).alias("wanted"))
     theirs = candidates.join(wanted, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "wanted")).alias("items"))
-    present = docs.join(theirs, "doc_id").select("doc_id", "items", F.array_distinct(shingles("text", hashed=False)).alias("present"))
+    present = docs.join(theirs, "doc_id").select("doc_id", "items", F.array_distinct(shingles("text", False, short)).alias("present"))
     shared = F.transform("items", lambda i: F.struct(
         i["item_id"].alias("item_id"), F.size(F.array_intersect(i["wanted"], "present")).alias("n_shared"), F.size(i["wanted"]).alias("n")))
     return (present.select("doc_id", F.explode(shared).alias("i"))
