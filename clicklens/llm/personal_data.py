@@ -26,9 +26,11 @@ OVERLAP = 48
 HIDDEN = 8
 SYMBOLS = 132
 LEARNING_WINDOW = 64
-#: The network learns from at most this many documents.
+#: The network learns from the whole texts of at most this many documents, and from so many windows of them.
 SAMPLE_DOCUMENTS = 1500
-SAMPLE_CHARS = 4000
+SAMPLE_WINDOWS = 40_000
+#: Windows decoded at a time, which bounds the memory that a very long text takes.
+DECODED = 4096
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -206,11 +208,13 @@ class SpanNetwork:
         x = np.concatenate([symbols(codes), np.zeros(WINDOW, np.int64)])
         stride = WINDOW - OVERLAP
         first = np.arange(0, max(len(codes) - OVERLAP, 1), stride)  # texts are separated by a 0, so windows may span them
-        path = self.decode(x[first + np.arange(WINDOW)[:, None]])
         labels = np.zeros(len(x) + stride, np.int8)
-        labels[: OVERLAP // 2] = path[: OVERLAP // 2, 0]
-        middle = path[OVERLAP // 2 : OVERLAP // 2 + stride].T.ravel()
-        labels[OVERLAP // 2 : OVERLAP // 2 + len(middle)] = middle
+        for i in range(0, len(first), DECODED):
+            path = self.decode(x[first[i : i + DECODED] + np.arange(WINDOW)[:, None]])
+            if i == 0:
+                labels[: OVERLAP // 2] = path[: OVERLAP // 2, 0]
+            middle = path[OVERLAP // 2 : OVERLAP // 2 + stride].T.ravel()
+            labels[OVERLAP // 2 + i * stride :][: len(middle)] = middle
         labels[len(codes) :] = 0
         labels[starts[1:] - 1] = 0
         edge = np.flatnonzero(np.diff(labels, prepend=0))
@@ -246,21 +250,29 @@ def loosened(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
     return "".join([*parts, text[last:]]), moved
 
 
-def learn_spans(texts: list[str]) -> SpanNetwork:
-    """Learn from the pattern spans of the texts, as they are and in looser spellings, and from text without spans."""
-    inputs, labels = [], []
-    for n, text in enumerate(texts):
-        found = pattern_spans(text)
-        for turn in range(4 if found else 1):
-            changed, spans = loosened(text, found, turn)
-            marks = np.zeros(len(changed) + LEARNING_WINDOW, np.int64)
-            for a, b, k in spans:
-                marks[a:b] = k + 1
-            codes = symbols(code_points([changed.ljust(len(marks), "\0")])[0])
-            starts = [max(0, a - 7 * (a + turn) % 30) for a, _, _ in spans] + [(n * 977 + i * 211) % max(1, len(changed)) for i in range(2)]
-            inputs += [codes[s : s + LEARNING_WINDOW] for s in starts]
-            labels += [marks[s : s + LEARNING_WINDOW] for s in starts]
-    return SpanNetwork().learn(np.array(inputs).T, np.array(labels).T)
+def learning_windows(text: str, number: int) -> tuple[list[bytes], list[bytes]]:
+    """Windows of a text and their labels, a byte per character: around its pattern spans, as they are and in looser spellings, and away from them.
+
+    ``number`` varies where the windows lie.
+    """
+    inputs, labels, found = [], [], pattern_spans(text)
+    for turn in range(4 if found else 1):
+        changed, spans = loosened(text, found, turn)
+        marks = np.zeros(max(len(changed), 1) + LEARNING_WINDOW, np.uint8)
+        for a, b, k in spans:
+            marks[a:b] = k + 1
+        codes = symbols(code_points([changed.ljust(len(marks), "\0")])[0]).astype(np.uint8)
+        starts = [max(0, a - 7 * (a + turn) % 30) for a, _, _ in spans]
+        for s in starts + [(number * 977 + i * 211) % max(1, len(changed)) for i in range(2)]:
+            inputs.append(codes[s : s + LEARNING_WINDOW].tobytes())
+            labels.append(marks[s : s + LEARNING_WINDOW].tobytes())
+    return inputs, labels
+
+
+def learn_spans(inputs: list[bytes], labels: list[bytes]) -> SpanNetwork:
+    """Learn from :func:`learning_windows`."""
+    x, y = (np.frombuffer(b"".join(rows), np.uint8).reshape(-1, LEARNING_WINDOW).T for rows in (inputs, labels))
+    return SpanNetwork().learn(x, y)
 
 
 def plausible(text: str, span: Span) -> bool:
@@ -297,13 +309,25 @@ def all_spans(texts: list[str], network: SpanNetwork | None) -> list[tuple[list[
 
 
 def trained_network(docs: DataFrame) -> SpanNetwork | None:
-    """Learn from up to ``SAMPLE_DOCUMENTS`` documents with spans, chosen by hash, around up to ``SAMPLE_CHARS`` characters each."""
-    likely = docs.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}"))
-    begin = F.greatest(F.lit(1), F.regexp_instr("text", F.lit(r"@[A-Za-z0-9-]+\.|[0-9]{3}")) - 200)
-    rows = (likely.select("doc_id", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).collect())
-    texts = [r.text for r in rows]
-    return learn_spans(texts) if any(map(pattern_spans, texts)) else None
+    """Learn from whole texts of up to ``SAMPLE_DOCUMENTS`` documents with likely spans, chosen by a hash of their ids.
+
+    Ids are chosen first, so only these documents' texts are read again, and
+    tasks cut them into windows: the driver gets up to ``SAMPLE_WINDOWS`` windows of 64 characters.
+    """
+    order = F.xxhash64("doc_id")
+    likely = docs.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}") & F.col("doc_id").isNotNull())
+    chosen = likely.select("doc_id").orderBy(order, "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_blocks(batches):
+            for i, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                inputs, labels = learning_windows(text, i)
+                yield pa.record_batch([pa.array(inputs, pa.binary()), pa.array(labels, pa.binary())], names=["input", "labels"])
+
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text")  # at most SAMPLE_DOCUMENTS ids
+    windows = sample.mapInArrow(cut, "input binary, labels binary")
+    rows = windows.orderBy(F.xxhash64("input", "labels"), "input", "labels").limit(SAMPLE_WINDOWS).collect()
+    return learn_spans(*map(list, zip(*rows, strict=True))) if any(any(r.labels) for r in rows) else None
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def test_personal_data_patterns_and_network(spark):
     assert got[0].spans.startswith("email:3:20,ip:22:32") and got[1].spans == got[2].spans == ""
     masked = personal_data.mask_personal_data(spark.createDataFrame(documents([text, None, *people]), SCHEMA)).collect()
     assert masked[1].text is None and "[EMAIL], [IP]" in masked[0].text and masked[0].n_chars == len(masked[0].text)
-    network = personal_data.learn_spans(people[:40])
+    windows = [personal_data.learning_windows(t, i) for i, t in enumerate(people[:40])]
+    network = personal_data.learn_spans(*[[w for part in side for w in part] for side in zip(*windows, strict=True)])
     spans = [set(s) & set(personal_data.pattern_spans(t)) for s, t in zip(network.spans(people[40:]), people[40:], strict=True)]
     assert sum(map(len, spans)) >= 30  # of 40 in texts that it has not seen
 
@@ -248,3 +249,23 @@ def test_empty_tables_give_no_rows(spark):
                contamination.find_contamination(docs, spark.createDataFrame([], "item_id bigint, text string")),
                packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_language_of_odd_words_and_long_texts(spark):
+    rows = [(i, "der hund und die katze" if i % 2 else "the dog and the cat", "de" if i % 2 else "en") for i in range(60)]
+    rows += [(100, "2nd 3rd", None), (101, "\u00b2 4 \u2167", None), (102, "1\u00e4", None)]
+    long = "the dog and the cat " * 60_000 + "der hund und die katze " * 20_000
+    rows.append((103, long, None))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r for r in language.identify_languages(docs).collect()}
+    assert got[100].lang_pred != "und" != got[102].lang_pred
+    assert got[101].lang_pred == "und"
+    assert (got[103].lang_pred, got[103].n_spans) == ("en", 2)
+
+
+def test_short_benchmark_items_in_longer_texts(spark):
+    items = [(1, "Capital of France"), (2, "the"), (3, "one two three four")]
+    docs = [(1, "Paris is the capital of France, as all know."), (2, "capital of all France"), (3, "the"), (4, "one two three four"), (5, "one two three")]
+    got = contamination.find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                           spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)]
