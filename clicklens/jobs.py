@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import actions as act
+from clicklens.operators import audience as aud
 from clicklens.operators import categories as cat
 from clicklens.operators import cooccurrence as together
 from clicklens.operators import keywords as kw
@@ -498,6 +499,28 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return returning_users(typed_actions(spark, base_dir))
 
 
+def audience_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, users and paying sessions by day, city, profession and sex, with all subtotals."""
+    return aud.audience_cube(typed_actions(spark, base_dir), sessions_with_users(spark, base_dir))
+
+
+def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that users ordered but have not paid for since."""
+    return aud.unpaid_orders(typed_actions(spark, base_dir))
+
+
+def infer_sessions(spark: SparkSession, base_dir: str, pause_minutes: int = 30, output_dir: str | None = None) -> DataFrame:
+    """Sessions formed from the pauses between a user's actions.
+
+    The action log with these sessions' ids is stored in the folder
+    ``inferred_sessions``, which the session jobs take as the place of their action log.
+    """
+    inferred = aud.with_inferred_sessions(read_actions(spark, base_dir), pause_minutes)
+    out = os.path.join(_source_output(spark, base_dir, output_dir), "inferred_sessions")
+    write_table(aud.inferred_action_log(inferred), out, f"{ACTIONS_TABLE}.parquet")
+    return aud.inferred_sessions(inferred)
+
+
 def products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of products ordered in the same session, with their lift."""
     return together.products_ordered_together(typed_actions(spark, base_dir))

@@ -451,3 +451,37 @@ SELECT category_id, min(reached) AS component_id, count(*) AS size FROM r GROUP
 
 
 CATEGORY_COCLICK_COMPONENTS_SQL = coclick_components_sql()
+
+# Sessions, users and paying sessions for each choice of the four columns.
+AUDIENCE_CUBE_SQL = f"""
+WITH s AS (SELECT *, CAST(start_time AS DATE) AS day FROM ({JOIN_SESSION_USER_SQL}) j),
+p AS (SELECT DISTINCT session_id, true AS pays FROM ({NORMALIZE_ACTIONS_SQL}) a WHERE pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END, CASE WHEN grouping(city) = 0 THEN 'city' END,
+    CASE WHEN grouping(professional) = 0 THEN 'professional' END, CASE WHEN grouping(sex) = 0 THEN 'sex' END) AS breakdown,
+  day, city, professional, sex, count(*) AS sessions, count(DISTINCT user_id) AS users, count(pays) AS pay_sessions
+FROM s LEFT JOIN p USING (session_id) GROUP BY CUBE (day, city, professional, sex)
+"""
+
+# Orders without a later payment for the product by the same user.
+UNPAID_ORDERS_SQL = f"""
+WITH a AS (
+  SELECT *, max(user_id) OVER (PARTITION BY session_id) AS owner FROM ({NORMALIZE_ACTIONS_SQL}) t WHERE session_id IS NOT NULL
+),
+o AS (SELECT DISTINCT owner, action_time, unnest(order_product_ids) AS product_id FROM a WHERE owner <> 0 AND action_time IS NOT NULL),
+p AS (SELECT DISTINCT owner, action_time, unnest(pay_product_ids) AS product_id FROM a WHERE owner <> 0 AND action_time IS NOT NULL)
+SELECT owner AS user_id, product_id, min(action_time) AS first_order, max(action_time) AS last_order, count(*) AS orders
+FROM o WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.owner = o.owner AND p.product_id = o.product_id AND p.action_time >= o.action_time)
+GROUP BY owner, product_id
+"""
+
+# A user's sessions, cut where more than half an hour passes without an action.
+INFER_SESSIONS_SQL = f"""
+WITH a AS (
+  SELECT *, action_time - lag(action_time) OVER w AS pause FROM ({NORMALIZE_ACTIONS_SQL}) t
+  WHERE action_time IS NOT NULL AND user_id <> 0 WINDOW w AS (PARTITION BY user_id ORDER BY action_time)
+),
+n AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE) OVER
+        (PARTITION BY user_id ORDER BY action_time RANGE UNBOUNDED PRECEDING) AS number FROM a)
+SELECT user_id, min(action_time) AS start_time, max(action_time) AS end_time, count(*) AS actions, count(DISTINCT session_id) AS given_sessions
+FROM n GROUP BY user_id, number
+"""

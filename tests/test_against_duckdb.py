@@ -47,6 +47,9 @@ CASES = {
     "keyword_click_categories": W.KEYWORD_CLICK_CATEGORIES_SQL,
     "search_conversion": W.SEARCH_CONVERSION_SQL,
     "user_retention": W.USER_RETENTION_SQL,
+    "audience_cube": W.AUDIENCE_CUBE_SQL,
+    "unpaid_orders": W.UNPAID_ORDERS_SQL,
+    "infer_sessions": W.INFER_SESSIONS_SQL,
     "products_ordered_together": W.PRODUCTS_ORDERED_TOGETHER_SQL,
     "category_coclick_components": W.CATEGORY_COCLICK_COMPONENTS_SQL,
     "load_session_tasks": R.LOAD_SESSION_TASKS_SQL,

@@ -7,7 +7,8 @@ from datetime import date
 import numpy as np
 import pytest
 
-from clicklens.operators import cooccurrence, graph
+from clicklens import jobs
+from clicklens.operators import audience, cooccurrence, graph
 from clicklens.operators.actions import normalize_actions
 from clicklens.operators.retention import user_retention
 from clicklens.operators.search import search_conversion
@@ -51,6 +52,25 @@ def test_returning_users_count_on_the_day_it_happened(spark):
     assert spark_rows(user_retention(typed(spark, rows))) == [(date(2026, 3, 2), 0, 2, 1.0), (date(2026, 3, 2), 2, 1, 0.5)]
 
 
+def test_later_payments_settle_orders_of_any_session(spark):
+    rows = [
+        action("a", "9:00:00", user=0, ordered="1,2"), action("a", "9:00:01"), action("b", "9:00:05", paid="1"),
+        action("b", "9:00:06", ordered="1,1"), action("b", "9:00:07", ordered="1"), action("c", "9:00:09", user=8, paid="2"),
+        action("d", "9:00:00", user=0, ordered="3"), action("b", "9:00:08", ordered="4"), action("b", "9:00:08", paid="4"),
+    ]
+    got = [(u, p, first.second, last.second, n) for u, p, first, last, n in spark_rows(audience.unpaid_orders(typed(spark, rows)))]
+    assert got == [(7, 1, 6, 7, 2), (7, 2, 0, 0, 1)]
+
+
+def test_sessions_from_pauses_feed_the_session_jobs(spark, tmp_path):
+    rows = [action("a", "9:00:00"), action("b", "9:30:00"), action(None, "10:00:01"), action("a", "9:10:00", user=0), action("a", None)]
+    spark.createDataFrame(rows, ACTION_SCHEMA).write.parquet(str(tmp_path / "in" / "user_visit_action.parquet"))
+    got = spark_rows(jobs.infer_sessions(spark, str(tmp_path / "in"), output_dir=str(tmp_path)))
+    assert sorted((start.hour, end.minute, n, given) for _, start, end, n, given in got) == [(9, 30, 2, 2), (10, 0, 1, 0)]
+    again = jobs.session_rollup(spark, str(tmp_path / "inferred_sessions")).collect()
+    assert sorted((r.step_length, r.visit_length) for r in again) == [(1, 0), (2, 1800)]
+
+
 @pytest.fixture(scope="module")
 def cohort(spark):
     rows = [
