@@ -27,6 +27,8 @@ from clicklens.operators import cooccurrence as together
 from clicklens.operators import keywords as kw
 from clicklens.operators import sessions as ses
 from clicklens.operators import stats as st
+from clicklens.operators.features import user_daily_features as features_before_each_day
+from clicklens.operators.paths import frequent_click_paths as mine_click_paths
 from clicklens.operators.retention import user_retention as returning_users
 from clicklens.operators.search import search_conversion as credit_searches
 from clicklens.plans import report as rep
@@ -536,6 +538,21 @@ def category_coclick_rank(spark: SparkSession, base_dir: str, m: int = 50) -> Da
     return together.category_coclick_rank(sessions(spark, base_dir), m)
 
 
+def user_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's recent behaviour as it stood before every day they were active."""
+    return features_before_each_day(typed_actions(spark, base_dir))
+
+
+def frequent_click_paths(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sequences of categories that at least ``min_share`` of the sessions click in the same order."""
+    return mine_click_paths(typed_actions(spark, base_dir), min_share)
+
+
+def search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searched keywords with the term that each is a spelling of."""
+    return kw.search_terms(typed_actions(spark, base_dir))
+
+
 # ---------------------------------------------------------------- loading
 
 

@@ -422,6 +422,26 @@ SELECT first_day, CAST(day - first_day AS INT) AS days_after, count(*) AS users,
 FROM d JOIN f USING (user_id) JOIN n USING (first_day) GROUP BY first_day, days_after
 """
 
+# What was known of a user before each day of activity, by looking back from every day.
+USER_DAILY_FEATURES_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(action_time AS DATE) AS day,
+    order_category_ids IS NOT NULL OR order_product_ids IS NOT NULL AS ordered,
+    pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL AS paid
+  FROM ({NORMALIZE_ACTIONS_SQL}) t WHERE action_time IS NOT NULL AND user_id <> 0
+),
+e AS (SELECT DISTINCT user_id, day, session_id, click_category_id, ordered, paid FROM r),
+d AS (SELECT DISTINCT user_id, day FROM r)
+SELECT d.user_id, d.day,
+  count(DISTINCT e.session_id) FILTER (e.day >= d.day - 7) AS sessions_7,
+  count(DISTINCT e.session_id) FILTER (e.day >= d.day - 28) AS sessions_28,
+  count(DISTINCT e.click_category_id) FILTER (e.day >= d.day - 28) AS categories_28,
+  count(DISTINCT e.session_id) FILTER (e.day >= d.day - 28 AND ordered) AS order_sessions_28,
+  count(DISTINCT e.session_id) FILTER (e.day >= d.day - 28 AND paid) AS pay_sessions_28,
+  CAST(d.day - max(e.day) AS INT) AS days_since_active
+FROM d LEFT JOIN e ON e.user_id = d.user_id AND e.day < d.day GROUP BY d.user_id, d.day
+"""
+
 # Pairs of products that share a session's basket, and their lift.
 PRODUCTS_ORDERED_TOGETHER_SQL = f"""
 WITH b AS (

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators.ranking import top_k
@@ -56,3 +59,32 @@ def heavy_users(raw: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(
         "rank", "user_id", "actions", "sessions", (F.col("actions") / total).alias("share")
     )
+
+
+def _plain_spelling(text: str) -> str:
+    """The form that all spellings of a term share: folded case, single spaces between words, decomposed accents."""
+    folded = unicodedata.normalize("NFD", text).casefold()
+    return " ".join(unicodedata.normalize("NFD", folded).split())
+
+
+def search_terms(actions: DataFrame) -> DataFrame:
+    """Every searched keyword with the term it is a spelling of, and the sessions that searched either.
+
+    Spellings of a term differ only in case, in white space around or between
+    words, or in whether accented letters are composed. A term is named by its
+    spelling with the most sessions (then the smallest by code point).
+
+    Case folding has no built-in function, so it runs in Python, once per distinct keyword.
+    """
+
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(_plain_spelling)
+
+    searches = actions.where(F.col("search_keyword").isNotNull()).select(F.col("search_keyword").alias("keyword"), "session_id").distinct()
+    keywords = searches.groupBy("keyword").agg(F.count("session_id").alias("sessions")).withColumn("plain", plain("keyword"))
+    per_term = searches.join(keywords.select("keyword", "plain"), "keyword").groupBy("plain").agg(
+        F.count_distinct("session_id").alias("term_sessions"))
+    most_used = Window.partitionBy("plain").orderBy(F.col("sessions").desc(), "keyword")
+    return keywords.withColumn("term", F.first("keyword").over(most_used)).join(per_term, "plain").select(
+        "keyword", "term", "sessions", "term_sessions")

@@ -47,6 +47,7 @@ CASES = {
     "keyword_click_categories": W.KEYWORD_CLICK_CATEGORIES_SQL,
     "search_conversion": W.SEARCH_CONVERSION_SQL,
     "user_retention": W.USER_RETENTION_SQL,
+    "user_daily_features": W.USER_DAILY_FEATURES_SQL,
     "audience_cube": W.AUDIENCE_CUBE_SQL,
     "unpaid_orders": W.UNPAID_ORDERS_SQL,
     "infer_sessions": W.INFER_SESSIONS_SQL,

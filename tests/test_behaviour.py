@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -10,6 +13,9 @@ import pytest
 from clicklens import jobs
 from clicklens.operators import audience, cooccurrence, graph
 from clicklens.operators.actions import normalize_actions
+from clicklens.operators.features import user_daily_features
+from clicklens.operators.keywords import search_terms
+from clicklens.operators.paths import frequent_click_paths
 from clicklens.operators.retention import user_retention
 from clicklens.operators.search import search_conversion
 from clicklens.plans.cohort import build_task_cohorts
@@ -71,6 +77,48 @@ def test_sessions_from_pauses_feed_the_session_jobs(spark, tmp_path):
     assert sorted((r.step_length, r.visit_length) for r in again) == [(1, 0), (2, 1800)]
 
 
+def test_features_know_earlier_days_only(spark):
+    rows = [
+        action("a", "9:00:00", product=1), action("a", "9:00:01", day="2026-03-03", product=1, ordered="1"),
+        action("b", "9:00:00", day="2026-03-10", product=0), action(None, "9:00:00", day="2026-03-31", paid="1"),
+        action("c", "9:00:00", day="2026-05-30", user=0), action("c", None, day="2026-05-30"), action("c", "9:00:00", day="2026-05-30"),
+    ]
+    got = [(day.month, day.day, *rest) for _, day, *rest in sorted(user_daily_features(typed(spark, rows)).collect())]
+    assert got == [
+        (3, 2, 0, 0, 0, 0, 0, None), (3, 3, 1, 1, 1, 0, 0, 1), (3, 10, 1, 1, 1, 1, 0, 7),
+        (3, 31, 0, 2, 2, 1, 0, 21), (5, 30, 0, 0, 0, 0, 0, 60),
+    ]
+
+
+def test_spellings_of_a_term(spark):
+    rows = [
+        action("a", "9:00:00", keyword="Stra\u00dfe"), action("b", "9:00:00", keyword="STRASSE "), action("a", "9:00:01", keyword="STRASSE "),
+        action("a", "9:00:00", keyword="caf\u00e9  bar"), action("b", "9:00:00", keyword="Cafe\u0301\tBar"), action("c", "9:00:00", keyword="cafe bar"),
+        action(None, "9:00:00", keyword="CAFE BAR"), action("a", "9:00:00", keyword=" "), action("b", "9:00:00", keyword="\u3000"), action("b", "9:00:00", keyword=""),
+    ]
+    got = {keyword: rest for keyword, *rest in search_terms(typed(spark, rows)).collect()}
+    assert got == {
+        "Stra\u00dfe": ["STRASSE ", 1, 2], "STRASSE ": ["STRASSE ", 2, 2],
+        "caf\u00e9  bar": ["Cafe\u0301\tBar", 1, 2], "Cafe\u0301\tBar": ["Cafe\u0301\tBar", 1, 2],
+        "cafe bar": ["cafe bar", 1, 1], "CAFE BAR": ["cafe bar", 0, 1], " ": [" ", 1, 2], "\u3000": [" ", 1, 2],
+    }
+
+
+def test_click_paths_equal_all_subsequences(spark):
+    rng, rows, followed = random.Random(5), [], Counter()
+    for s in range(40):
+        clicks = [rng.choice([0, 0, 1, 2, 3]) for _ in range(rng.randrange(7))]
+        rows += [action(str(s), f"9:00:0{i}", product=c) for i, c in enumerate(clicks)]
+        merged = [c for c, _ in itertools.groupby(clicks)]
+        followed.update({p for n in range(1, 8) for p in itertools.combinations(merged, n)})
+    total = len({r[2] for r in rows})
+    rng.shuffle(rows)
+    got = {tuple(path): (sessions, share) for path, sessions, share in frequent_click_paths(typed(spark, rows), 3 / total).collect()}
+    assert got == {p: (n, n / total) for p, n in followed.items() if len(p) > 1 and n >= 3}
+    assert any(len(set(p)) < len(p) for p in got)
+    assert frequent_click_paths(typed(spark, [action("a", "9:00:00")])).count() == 0
+
+
 @pytest.fixture(scope="module")
 def cohort(spark):
     rows = [
