@@ -4,8 +4,8 @@ A passage counts if it is at least ``LENGTH`` bytes long. Every window of that
 length is assigned to the least hash of its 12-byte parts, so equal windows of any two
 documents meet in one bucket; windows in a row with the same least hash travel
 as one stretch of text. A bucket's windows are sorted as suffixes: a multikey
-quicksort on 8-byte words orders them, and passes over the deeper words in which
-all members of a group are equal. Equal windows then stand together.
+quicksort orders them by several bytes at a time, and passes over the deeper
+words in which all members of a group are equal. Equal windows then stand together.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from clicklens.llm.blocks import _powers, mix, text_blocks
 
 LENGTH = 50
 GRAM = 12
-SHALLOW = (0, 8)
-DEEP = (16, 24, 32, 40, LENGTH - 8)
+#: Bytes to which all windows of a bucket are sorted; groups that are left share a long prefix.
+SHALLOW = 16
 #: Bytes of stretches in a bucket; stretches overlap and hold about four times the text.
 BUCKET_BYTES = 16_000_000
 _NULL_ID = -(1 << 62)
@@ -66,37 +66,48 @@ def _groups(group: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
 
 
+def in_several(doc: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which members belong to groups of more than one document, and those members' groups numbered from 0; ``group`` is in order."""
+    first = _groups(group)
+    if not len(first):
+        return np.zeros(0, bool), first
+    sizes = np.diff(np.append(first, len(group)))
+    keep = np.repeat(np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first), sizes)
+    return keep, np.repeat(np.arange(len(first)), sizes)[keep]
+
+
 def repeated_windows(data: np.ndarray, at: np.ndarray, doc: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Which windows (starts ``at`` in ``data``) equal one of a smaller document; ``group`` keeps apart what can't be equal."""
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    order = np.argsort(group, kind="stable")
-    group = group[order]
+    """Which windows (starts ``at`` in ``data``) equal one of a smaller document.
 
-    def several(order: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Leave out groups that lie in one document."""
-        first = _groups(group)
-        if not len(first):
-            return order, group
-        ids, sizes = doc[order], np.diff(np.append(first, len(group)))
-        keep = np.repeat(np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), sizes)
-        return order[keep], np.repeat(np.arange(len(first)), sizes)[keep]
-
-    order, group = several(order, group)
-    for depth in (*SHALLOW, *DEEP):
-        if not len(order):
-            break
-        word = np.ascontiguousarray(words[at[order] + depth]).view(">u8").ravel().astype(np.uint64)
-        first = _groups(group)
-        sizes = np.diff(np.append(first, len(group)))
-        if depth in DEEP:  # a group with one word here needs no sorting
-            differs = np.repeat(np.minimum.reduceat(word, first) != np.maximum.reduceat(word, first), sizes)
+    ``group``, in ascending order, keeps apart what can't be equal. Down to
+    ``SHALLOW`` bytes, a group's number and the next bytes that fit beside it
+    in 64 bits are sorted as one key. Groups that are left then have a long
+    prefix in common, and only those that differ in a word are sorted by it.
+    """
+    words = np.ndarray(max(len(data) - 7, 0), ">u8", data, 0, (1,))  # the 8 bytes from each position on
+    keep, group = in_several(doc, group)
+    order, depth = np.flatnonzero(keep), 0
+    while len(order) and depth < LENGTH:
+        depth = min(depth, LENGTH - 8)
+        word = words[at[order] + depth].astype(np.uint64)
+        if depth < SHALLOW:
+            step = (64 - int(group[-1]).bit_length()) // 8
+            key = word >> np.uint64(64 - 8 * step)
+            if step < 8:
+                key |= group.astype(np.uint64) << np.uint64(8 * step)
+            sort = np.argsort(key)
+            order, key = order[sort], key[sort]
+            new = np.append(True, key[1:] != key[:-1])
         else:
-            differs = np.ones(len(group), bool)
-        part = np.flatnonzero(differs)
-        sort = part[np.lexsort((word[part], group[part]))]
-        order[part], word[part] = order[sort], word[sort]
-        new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))
-        order, group = several(order, np.cumsum(new))
+            step, first = 8, _groups(group)
+            differs = np.minimum.reduceat(word, first) != np.maximum.reduceat(word, first)
+            part = np.flatnonzero(np.repeat(differs, np.diff(np.append(first, len(group)))))
+            sort = part[np.lexsort((word[part], group[part]))]
+            order[part], word[part] = order[sort], word[sort]
+            new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))
+        depth += step
+        keep, group = in_several(doc[order], np.cumsum(new))
+        order = order[keep]
     out = np.zeros(len(at), bool)
     if len(order):
         first = _groups(group)
@@ -192,9 +203,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if bodies:
                 data = np.frombuffer(b"".join(bodies), np.uint8)
                 doc, start, sizes, part = np.concatenate(places, axis=1)
-                offset, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-                owner = np.repeat(np.arange(len(doc)), windows)
-                step = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+                offset = np.cumsum(sizes) - sizes
+                order = np.argsort(part, kind="stable")
+                order = order[in_several(doc[order], part[order])[0]]  # other stretches have nothing to be compared with
+                windows = sizes[order] - LENGTH + 1
+                owner = np.repeat(order, windows)
+                step = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
                 hit = np.flatnonzero(repeated_windows(data, offset[owner] + step, doc[owner], part[owner]))
                 if len(hit):
                     new = np.append(True, (hit[1:] != hit[:-1] + 1) | (owner[hit][1:] != owner[hit][:-1]))
