@@ -164,7 +164,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             parts = [t.encode("utf-8", "surrogatepass") for t in texts]
             bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int64)
             joined, ids = b"".join(parts), batch.column("doc").to_numpy()
-            data = np.frombuffer(joined, np.uint8)
             first, end, least, identity, doc = stretches(joined, bounds)
             if not len(first):
                 continue
@@ -184,8 +183,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     sizes = (end - first)[group]
                     body = None
                     if not known:
-                        at = np.arange(sizes.sum()) + np.repeat(first[group] - (np.cumsum(sizes) - sizes), sizes)
-                        body = squeeze.compress(data[at].tobytes())
+                        spans = zip(first[group].tolist(), end[group].tolist(), strict=True)
+                        body = squeeze.compress(b"".join([joined[a:b] for a, b in spans]))
                     rows.append((int(to[group[0]]), body, packed(ids[doc[group]], place[group], sizes, np.diff(part[group], prepend=0))))
             yield _batch(rows)
 
