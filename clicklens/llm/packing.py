@@ -11,7 +11,9 @@ remainders of its length.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,14 +23,16 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import character_tables, code_points, span_hashes, stored, text_blocks
+from clicklens.llm.blocks import stored
 
 CAPACITY = 2048
 END_ID = 1
 SALTS = 1024
-CACHED_UNITS = 1_200_000
 #: How the vocabulary's tokenizer splits text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Runs of white space as that pattern knows it.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+LONG_SPACE = 100_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -48,37 +52,20 @@ def load_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-class Tokens:
-    """Ids of whole texts as little-endian 32-bit bytes; remembers the ids of frequent words."""
-
-    def __init__(self, definition: str):
-        self.encoding = load_encoding(definition)
-        self.known: dict[int, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text.
-
-        A single space between two visible characters always starts a new
-        token, so the text is cut there and each distinct part encoded once.
-        """
-        codes, starts = code_points(texts)
-        visible = character_tables()[0][codes] | ((codes > 32) & (codes < 127))
-        cut = np.zeros(len(codes), bool)
-        cut[1:-1] = (codes[1:-1] == 32) & visible[:-2] & visible[2:]
-        cut[starts[:-1]] = True
-        first = np.flatnonzero(cut)
-        last = np.append(first[1:], len(codes))
-        bounds = np.searchsorted(first, starts)
-        last[bounds[1:] - 1] -= 1  # without the mark after each text
-        keys = span_hashes(codes, first, last).tolist()
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        known, joined = self.known, "\0".join(texts)
-        for i, key in enumerate(keys):
-            if key not in known:
-                ids = self.encoding.encode(joined[first[i] : last[i]], allowed_special="all")
-                known[key] = np.array(ids, "<u4").tobytes()
-        return [b"".join([known[k] for k in keys[a:b]]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """Ids of a whole text as little-endian 32-bit bytes.
+
+    White space before a visible character is a token run of its own but for its
+    last character. A very long text is cut there after long runs, which would
+    otherwise pass the limit of the pattern's search.
+    """
+    cuts = [0, len(text)]
+    if len(text) > LONG_SPACE:
+        ends = [run.end() for run in re.finditer(SPACE, text) if run.end() - run.start() > LONG_SPACE]
+        specials = tuple(encoding.special_tokens_set)
+        cuts[1:1] = [end - 1 for end in ends if end < len(text) and not text.startswith(specials, end)]
+    return b"".join(encoding.encode_to_numpy(text[a:b], allowed_special="all").astype("<u4", copy=False).tobytes()
+                    for a, b in itertools.pairwise(cuts))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -87,16 +74,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     definition = docs.sparkSession.sparkContext.broadcast(row[0])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(definition.value)
-        for batch, texts in text_blocks(batches, block_chars=500_000):
+        encoding = load_encoding(definition.value)
+        for batch in batches:
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts), strict=True):
-                ids += END_ID.to_bytes(4, "little")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                ids = encode(encoding, text.as_py() or "") + END_ID.to_bytes(4, "little")
                 n = len(ids) // 4
                 rows += [(doc_id, s, min(capacity, n - s), zlib.crc32(ids[4 * s : 4 * (s + capacity)]), n)
                          for s in range(0, n, capacity)]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
-                                  names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            if rows:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
+                                      names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

@@ -62,6 +62,19 @@ def test_repeats_match_brute_force(spark, docs, texts):
     assert all(tuple(r)[1:] == want[r.doc_id] for r in got)
 
 
+def test_ids_of_very_long_white_space():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path) as file:
+        encoding = packing.load_encoding(file.read())
+    run = "\n " * 60_000
+    # Made-up texts for the test: runs before letters, a special token, the end, and a character that only looks like space.
+    texts = [run + "x", "a" + run + "<|endoftext|>b", run, run + "\x1c" + run + ".", "", " ", "a  b \t c \n"]
+    for text, expected in zip(texts, tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False), strict=True):
+        assert packing.encode(encoding, text) == np.array(expected.ids, "<u4").tobytes()
+    assert len(packing.encode(encoding, " " * 3_000_000 + "x")) > 0  # beyond what the split pattern can search at once
+
+
 def test_packing_round_trip(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
