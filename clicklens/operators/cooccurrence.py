@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.operators.graph import connected_components, weighted_rank
@@ -11,6 +11,14 @@ from clicklens.operators.graph import connected_components, weighted_rank
 PIECE = 64
 
 
+def pieces_of(items: str, piece: int = PIECE) -> Column:
+    """A non-empty array column, cut into arrays of at most ``piece`` items."""
+    return F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(items) - 1) / piece).cast("int")),
+        lambda i: F.slice(items, i * piece + 1, F.lit(piece)),
+    )
+
+
 def pair_counts(sets: DataFrame, items: str, piece: int = PIECE) -> DataFrame:
     """``(a, b, sessions)`` for every pair a < b of items that share a set, with the number of such sets.
 
@@ -19,11 +27,7 @@ def pair_counts(sets: DataFrame, items: str, piece: int = PIECE) -> DataFrame:
     Equal rows are counted before any pair is formed: that merges the many
     small sets that are alike, and spreads the piece pairs of one huge set over all tasks.
     """
-    cuts = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size("sorted") - 1) / piece).cast("int")),
-        lambda i: F.slice("sorted", i * piece + 1, F.lit(piece)),
-    )
-    pieces = sets.select(F.array_sort(items).alias("sorted")).where(F.size("sorted") > 1).select(cuts.alias("pieces"))
+    pieces = sets.select(F.array_sort(items).alias("sorted")).where(F.size("sorted") > 1).select(pieces_of("sorted", piece).alias("pieces"))
     left = pieces.select("pieces", F.posexplode("pieces").alias("place", "left"))
     rows = left.select("left", F.explode(F.slice("pieces", F.col("place") + 1, F.size("pieces"))).alias("right"))
     counted = rows.groupBy("left", "right").agg(F.count("*").alias("sets"))

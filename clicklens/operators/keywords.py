@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.cooccurrence import pieces_of
 from clicklens.operators.ranking import top_k
 
 
@@ -28,17 +29,23 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
 def keyword_click_categories(sessions: DataFrame, k: int = 5) -> DataFrame:
     """Per searched keyword, the ``k`` categories clicked in the most sessions that searched it.
 
-    Each session pairs its distinct keywords with its distinct clicked
-    categories; both lists are bounded by the keyword and category
-    vocabularies, and the pair counts are combined map-side before the shuffle.
+    A session's keywords and clicked categories are paired piece by piece, and
+    equal pairs of pieces are counted before single pairs are formed: many
+    small sessions merge, and a crawler's session is spread over all tasks.
     """
-    pairs = (
+    pieces = (
         sessions.where((F.size("search_keywords") > 0) & (F.size("click_category_ids") > 0))
-        .select(F.explode("search_keywords").alias("keyword"), "click_category_ids")
-        .select("keyword", F.explode("click_category_ids").alias("category_id"))
-        .groupBy("keyword", "category_id")
+        .select(F.explode(pieces_of("search_keywords")).alias("keywords"), "click_category_ids")
+        .select("keywords", F.explode(pieces_of("click_category_ids")).alias("categories"))
+        .groupBy("keywords", "categories")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
+    pairs = (
+        pieces.select("sessions", "categories", F.explode("keywords").alias("keyword"))
+        .select("sessions", "keyword", F.explode("categories").alias("category_id"))
+        .groupBy("keyword", "category_id")
+        .agg(F.sum("sessions").alias("sessions"))
+    )
     order = [F.col("sessions").desc(), F.col("category_id").asc()]
     return top_k(pairs, k, order, partition=["keyword"]).select("keyword", "rank", "category_id", "sessions")
 

@@ -13,6 +13,7 @@ import os
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,10 @@ PARTIAL_SCHEMA = T.StructType(
     ]
 )
 
+# What tells whether an input file is the one read before.
+FILE_COLUMNS = ["file_path", "file_size", "file_modification_time"]
+FILE_CHECKSUM_SCHEMA = "file_path string, file_size long, file_modification_time timestamp, date date, rows long, checksum decimal(38,0)"
+
 
 def read_day_partials(spark: SparkSession, path: str) -> DataFrame:
     """The stored partial rollups (none when nothing is stored yet)."""
@@ -49,15 +54,43 @@ def read_session_table(spark: SparkSession, path: str) -> DataFrame:
     return merge_session_partials(read_day_partials(spark, path))
 
 
-def day_checksums(raw_actions: DataFrame) -> dict[date, tuple[int, Decimal]]:
-    """Number and checksum of the rows with a session, by readable day; their order doesn't matter.
+def _checksums(raw_actions: DataFrame, keys: list[str]) -> DataFrame:
+    """Number and checksum of the rows with a session, by ``keys`` and day; their order doesn't matter.
 
     A hash passes over nulls, so the places of a row's nulls are hashed as well.
     """
     row = F.xxhash64(*ACTION_COLUMNS, *[F.col(c).isNull() for c in ACTION_COLUMNS])
-    log = normalize_actions(raw_actions.withColumn("row_hash", row), keys=["row_hash"])
-    days = log.where(F.col("date").isNotNull() & F.col("session_id").isNotNull()).groupBy("date").agg(
-        F.count("*"), F.sum(F.col("row_hash").cast("decimal(28,0)")))
+    log = normalize_actions(raw_actions.withColumn("row_hash", row), keys=["row_hash", *keys])
+    hashed = F.when(F.col("session_id").isNotNull(), F.col("row_hash").cast("decimal(28,0)"))
+    return log.groupBy(*keys, "date").agg(F.count(hashed).alias("rows"), F.sum(hashed).alias("checksum"))
+
+
+def _read_file_checksums(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FILE_CHECKSUM_SCHEMA)
+    return spark.read.schema(FILE_CHECKSUM_SCHEMA).parquet(path)
+
+
+def day_checksums(spark: SparkSession, raw_actions: DataFrame, seen_path: str) -> dict[date, tuple[int, Decimal]]:
+    """Number and checksum of the log's rows with a session, by readable day.
+
+    The sums of each input file are kept at ``seen_path``, so only files that are
+    new, or have another size or time than before, are read. A log that doesn't
+    come straight from files, such as a view, is read whole.
+    """
+    try:
+        files = raw_actions.select(*[F.col(f"_metadata.{c}") for c in FILE_COLUMNS]).distinct()
+    except AnalysisException:
+        sums = _checksums(raw_actions, [])
+    else:
+        seen = _read_file_checksums(spark, seen_path)
+        unseen = [r[0] for r in files.join(seen, FILE_COLUMNS, "left_anti").select("file_path").collect()]  # names only
+        if unseen:
+            fresh = raw_actions.where(F.col("_metadata.file_path").isin(unseen))
+            fresh = fresh.select(*ACTION_COLUMNS, *[F.col(f"_metadata.{c}") for c in FILE_COLUMNS])
+            _checksums(fresh, FILE_COLUMNS).write.mode("append").parquet(seen_path)
+        sums = _read_file_checksums(spark, seen_path).join(files, FILE_COLUMNS, "left_semi").dropDuplicates([*FILE_COLUMNS, "date"])
+    days = sums.where(F.col("date").isNotNull() & (F.col("rows") > 0)).groupBy("date").agg(F.sum("rows"), F.sum("checksum"))
     return {day: (rows, checksum) for day, rows, checksum in days.collect()}  # one small row per day
 
 
@@ -80,11 +113,11 @@ def merge_session_rollup_by_date(
 
     A session's steps are its rows, so a day is current when its stored steps
     and checksum equal those of the log's rows of that day. Such days are
-    skipped: a rerun or a resumed run only does the remaining work. Days that
-    the log no longer holds are emptied.
+    skipped: a rerun or a resumed run only does the remaining work, and reads no
+    row of a log whose files are unchanged. Days that the log no longer holds are emptied.
     """
     table_path = os.path.join(output_dir, table)
-    expected = day_checksums(raw_actions)
+    expected = day_checksums(spark, raw_actions, f"{table_path}_files")
     days = read_day_partials(spark, table_path).groupBy("date").agg(F.sum("step_length"), F.max("checksum"))
     stored = {day: (steps, checksum) for day, steps, checksum in days.collect()}
     for day in sorted(expected.keys() | stored.keys()):

@@ -47,6 +47,36 @@ def test_corrected_and_withdrawn_rows_reach_the_session_table(spark, tmp_path):
         assert spark_rows(got) == spark_rows(session_rollup(normalize_actions(log)))
 
 
+def test_session_table_reads_only_changed_files(spark, tmp_path):
+    # Made up for the test: a file, a second one for the same day and the next, a new version of the first, and its end.
+    log, out = tmp_path / "log", str(tmp_path / "out")
+    log.mkdir()
+
+    def put(name: str, rows: list[tuple]) -> None:
+        types = {"string": pa.string(), "bigint": pa.int64()}
+        table = {f.name: pa.array(list(c), types[f.dataType.simpleString()]) for f, c in zip(ACTION_SCHEMA, zip(*rows, strict=True), strict=True)}
+        pq.write_table(pa.table(table), log / name)
+
+    def update() -> int:
+        """Bring the table up to date; return how many files have been read so far, counting each version."""
+        raw = spark.read.schema(ACTION_SCHEMA).parquet(str(log))
+        got = merge_session_rollup_by_date(spark, raw, out)
+        assert spark_rows(got) == spark_rows(session_rollup(normalize_actions(raw)))
+        seen = spark.read.parquet(os.path.join(out, "session_rollup_by_date_files"))
+        assert seen.count() == seen.distinct().count()
+        return seen.select("file_path", "file_size", "file_modification_time").distinct().count()
+
+    first = action("2026-03-02", "a", "2026-03-02 1:00:00")
+    put("1.parquet", [first, action("2026-03-02", None, "2026-03-02 1:00:00")])
+    assert [update(), update()] == [1, 1]
+    put("2.parquet", [action("2026-03-02", "a", "2026-03-02 2:00:00"), action("2026-03-03", "a", "2026-03-03 0:10:00")])
+    assert [update(), update()] == [2, 2]
+    put("1.parquet", [first, action("2026-03-04", "b", "2026-03-04 1:00:00", category=8)])
+    assert [update(), update()] == [3, 3]
+    (log / "1.parquet").unlink()
+    assert update() == 3
+
+
 def test_second_file_of_a_day_keeps_the_first(spark, tmp_path):
     base, out = tmp_path / "in", str(tmp_path / "out")
     log = str(base / "user_visit_action.parquet")
