@@ -8,7 +8,6 @@ points, words and word shingles, so that no Python code runs per character.
 from __future__ import annotations
 
 import functools
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.session import checkpoint_dir
-
 BLOCK_CHARS = 1_000_000
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -40,13 +37,6 @@ def text_blocks(
             yield batch.slice(start), texts[start:]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def summed_over_rows(
     df: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:

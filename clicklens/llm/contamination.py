@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import SHINGLE_WORDS, stored
+from clicklens.llm.blocks import SHINGLE_WORDS
+from clicklens.session import stored
 
 CONTAINMENT = 0.8
 #: Items of fewer words than a shingle are looked up as they are, if they have at least so many; one or two words prove nothing.

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import code_points, mix, span_hashes, stored, text_blocks
+from clicklens.llm.blocks import code_points, mix, span_hashes, text_blocks
+from clicklens.session import stored
 
 WINDOW = 7
 LENGTH = 64

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import code_points, mix, shingle_hashes, stored, summed_over_rows, text_blocks, word_hashes
+from clicklens.llm.blocks import code_points, mix, shingle_hashes, summed_over_rows, text_blocks, word_hashes
+from clicklens.session import stored
 
 SIMILARITY = 0.8
 BANDS = 14

@@ -23,7 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import stored
+from clicklens.session import stored
+
 
 CAPACITY = 2048
 END_ID = 1

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.blocks import (
-    character_tables, code_points, labelled_fold, shingle_hashes, stored, summed_over_rows, text_blocks, word_hashes,
+    character_tables, code_points, labelled_fold, shingle_hashes, summed_over_rows, text_blocks, word_hashes,
     word_spans,
 )
+from clicklens.session import stored
 
 STATISTICS = 12
 FEATURES = 256

@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import stored
+from clicklens.session import stored
+
 
 #: Kind, pattern, group to measure and its least length.
 FORMS = [

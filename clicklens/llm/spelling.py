@@ -16,7 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.blocks import stored
+from clicklens.session import stored
+
 
 #: Two changed dimensions can touch two partitions; the third is equal.
 PARTITIONS = 3

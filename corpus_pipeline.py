@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.llm import contamination, near_duplicates, packing, personal_data, quality
-from clicklens.llm.blocks import stored
 from clicklens.llm.jobs import default_tokenizer, read
+from clicklens.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
