@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators.ranking import top_k
-from clicklens.plans.cohort import TaskCohorts, tag_tasks
+from clicklens.plans.cohort import TaskCohorts
 
 
 def task_page_conversion(tc: TaskCohorts) -> DataFrame:
@@ -38,9 +38,8 @@ def task_area_top_product(tc: TaskCohorts, k: int = 10) -> DataFrame:
     Clicks are counted per session and product first, so that the join with the
     cohort and the count per city move no single clicks.
     """
-    clicks = tag_tasks(tc.typed.where(F.col("click_product_id").isNotNull()), tc.tasks)
-    per_session = clicks.groupBy("task_id", "session_id", F.col("click_product_id").alias("product_id")).agg(F.count("*").alias("n"))
-    cities = tc.cohort.select("task_id", "session_id", "city")
-    counts = per_session.join(cities, ["task_id", "session_id"]).groupBy("task_id", "city", "product_id").agg(F.sum("n").alias("click_count"))
+    clicks = tc.typed.where(F.col("click_product_id").isNotNull() & F.col("session_id").isNotNull())
+    per_session = clicks.groupBy("session_id", "date", F.col("click_product_id").alias("product_id")).agg(F.count("*").alias("n"))
+    counts = tc.in_cohort(per_session, "city").groupBy("task_id", "city", "product_id").agg(F.sum("n").alias("click_count"))
     best = top_k(counts, k, [F.col("click_count").desc(), F.col("product_id").asc()], partition=["task_id", "city"])
     return best.select("task_id", "city", "rank", "product_id", "click_count")
