@@ -29,3 +29,15 @@ def test_affinity_reads_the_log_once(spark, base):
     rows = recommended.collect()
     assert {r["user_id"] for r in rows} == set(range(1, 41))
     assert all(r["category_id"] not in {(r["user_id"] + step) % 7 for step in range(3)} for r in rows)
+
+
+def test_propensity_reads_the_log_once(spark, base):
+    scored = jobs.session_purchase_propensity(spark, base)
+    assert not [f for f in scored.inputFiles() if "user_visit_action" in f]
+    assert {r["session_id"]: r["label"] for r in scored.collect()} == {f"s{user}": int(user % 3 == 0) for user in range(1, 41)}
+
+
+def test_inferred_sessions_come_from_their_stored_log(spark, base, tmp_path):
+    found = jobs.infer_sessions(spark, base, output_dir=str(tmp_path))
+    assert all("inferred_sessions" in f for f in found.inputFiles())
+    assert {(r["user_id"], r["actions"], r["given_sessions"]) for r in found.collect()} == {(user, 3, 1) for user in range(1, 41)}
