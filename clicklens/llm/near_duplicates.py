@@ -24,6 +24,8 @@ BANDS = 14
 SAMPLES_PER_BAND = 4
 #: Greatest distance of similar texts, with room for rounding.
 REACH = 1 - SIMILARITY + 1e-9
+#: Room for rounding in sums of weights; no shingle weighs less than 0.05.
+ROUNDING = 1e-3
 #: Documents are counted by shingle in this many counters (512 x 512), whatever the number of shingles.
 COUNTERS = 1 << 18
 _DRAWS = 1 << 16
@@ -135,18 +137,21 @@ def band_keys(shingles: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> n
     return keys
 
 
-def similarities(left: list[str], right: list[str], rarity: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts: the sum of the lesser weights over that of the greater."""
-    n, out = len(left), np.zeros(len(left))
-    texts = list(dict.fromkeys([*left, *right]))
-    place = {t: i for i, t in enumerate(texts)}
-    parts = []
+def weighed_shingles(texts: list[str], rarity: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The distinct shingles of each text, in ascending order, and their weights."""
+    texts, parts = list(dict.fromkeys(texts)), []
     for i in range(0, len(texts), _DOCUMENTS):
         shingles, counts, bounds = counted_shingles(texts[i : i + _DOCUMENTS])
         weight = weights(shingles, counts, rarity)
         parts += [(shingles[a:b], weight[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    for i in range(n):
-        (a, x), (b, y) = parts[place[left[i]]], parts[place[right[i]]]
+    return dict(zip(texts, parts, strict=True))
+
+
+def similarities(left: list[str], right: list[str], rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each pair of texts: the sum of the lesser weights over that of the greater."""
+    out, parts = np.zeros(len(left)), weighed_shingles([*left, *right], rarity)
+    for i in range(len(left)):
+        (a, x), (b, y) = parts[left[i]], parts[right[i]]
         at = np.minimum(np.searchsorted(b, a), max(len(b) - 1, 0))
         common = b[at] == a if len(b) else np.zeros(len(a), bool)
         least = np.minimum(x[common], y[at[common]]).sum(dtype=np.float64)
@@ -154,21 +159,25 @@ def similarities(left: list[str], right: list[str], rarity: np.ndarray) -> np.nd
     return out
 
 
-def compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(a, b, apart): the pairs (a, b) with the distance of their texts, 1 less their similarity.
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of a and b as left and right.
 
     The pairs are written first. Spark then knows how many there are, and does not shuffle the texts for a few of them.
     """
-    pairs = stored(pairs, "pairs")
-    both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
+    return (stored(pairs, "pairs").join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b"))
 
+
+def compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(a, b, apart): the pairs (a, b) with the distance of their texts, 1 less their similarity."""
+
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in text_blocks(batches, "left"):
             apart = pa.array(1 - similarities(left, batch.column("right").to_pylist(), rarity))
             yield pa.record_batch([batch.column("a"), batch.column("b"), apart], names=["a", "b", "apart"])
 
-    return stored(both.select("a", "b", "left", "right").mapInArrow(measured, "a long, b long, apart double"), "compared")
+    both = with_both_texts(pairs, texts).select("a", "b", "left", "right")
+    return stored(both.mapInArrow(measured, "a long, b long, apart double"), "compared")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -194,56 +203,87 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def own_shares(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(id, own): the share of a text's weight that lies in shingles of no other text; texts without such shingles are left out."""
+def edits_between(first: tuple[np.ndarray, np.ndarray], text: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that gain or lose weight from ``first`` to ``text``, numbered apart for gain and loss, and by how much they do."""
+    shingles, at = np.unique(np.concatenate([text[0], first[0]]), return_inverse=True)
+    change = np.bincount(at, np.concatenate([text[1], -first[1]]), len(shingles))
+    edited = np.flatnonzero(change)
+    return shingles[edited] << np.uint64(1) | (change[edited] < 0).astype(np.uint64), np.abs(change[edited])
 
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in small_blocks(batches):
-            shingles, counts, bounds = counted_shingles(block)
-            weight, doc = weights(shingles, counts, rarity), np.repeat(np.arange(len(block)), np.diff(bounds))
-            share = weight / np.bincount(doc, weight, len(block))[doc]
-            yield pa.record_batch([batch.column("id").take(pa.array(doc)), pa.array(shingles.astype(np.int64)), pa.array(share.astype(np.float32))],
-                                  names=["id", "shingle", "share"])
 
-    held = texts.select("id", "text").mapInArrow(weighed, "id long, shingle long, share float").groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min("id").alias("id"), F.min("share").alias("share"))
-    return held.where("texts = 1").groupBy("id").agg(F.sum("share").alias("own"))
+def edit_counters(edits: np.ndarray, first_id: int) -> np.ndarray:
+    """The counter of each edit of the text ``first_id``."""
+    return (mix(edits ^ mix(np.array([first_id]).astype(np.uint64) + np.uint64(1))) % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def joined_within_buckets(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+def joined_within_buckets(to_first: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """``roots`` after all links between texts that share a bucket.
 
-    ``members`` has (band, key, id, apart): the texts of each bucket and their
-    distance from its first text. Only texts of different groups need
-    comparing, and of two such texts one at least is outside the bucket's
-    largest group: a stray. Texts that share several buckets are compared in the
-    first of them, and of two strays the lesser looks for the greater, so no
-    pair comes up twice.
-
-    Two bounds rule out pairs that can't be similar, so that the texts of a
-    large bucket aren't all paired. By the triangle inequality, the distances
-    of similar texts from the first differ by ``REACH`` at most. And what two
-    texts share lies outside the shares u and v of their weights that no other
-    text holds, so their similarity s obeys
-    1 / (1 - u) + 1 / (1 - v) <= (1 + s) / s.
+    ``to_first`` has (a, b, apart): each text a with the first text b of a
+    bucket it is in, and their distance. Only texts of different groups need
+    comparing, and of two such texts one at least is outside the group of the
+    bucket's first text: a stray. The texts of a bucket aren't all paired:
+    similar ones share some of the edits that set them apart from the first
+    text, so strays meet only texts with enough edits in common.
+
+    Let E be the weight of a text's edits, W its whole weight and
+    c = (1 - s) / (1 + s) for similarity s. Two texts are similar exactly if
+    the edits they share weigh at least half the sum of their ``excess``,
+    E - cW. When all texts list their edits in one order, rare ones first, both
+    have that much weight left from the first edit they share. The last edits
+    of a text can't be that first one and are left out: the other text's
+    excess is at least this text's less 2cW / s, by the triangle inequality,
+    and a stray's is more than c times the weight of the first text.
     """
-    grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = (grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
-             .groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"))
-             .where("groups > 1").select("band", "key", "largest"))
-    members = stored(grouped.join(mixed, ["band", "key"]), "apart")
-    own = own_shares(texts.join(members.select("id").distinct(), "id", "left_semi"), rarity)
-    room = F.lit((1 + SIMILARITY) / SIMILARITY + 1e-3)  # with room for rounding
-    rest = 1 - F.least(F.coalesce("own", F.lit(0.0)), F.lit(0.999))
-    keys = members.groupBy("id").agg(F.collect_list(F.struct("band", "key")).alias("keys"))  # one for each band at most
-    earlier = F.transform(F.filter("keys", lambda k: k["band"] < F.col("band")), lambda k: k["key"])
-    members = stored(members.join(own, "id", "left").withColumn("need", 1 / rest).where(F.col("need") + 1 <= room).join(keys, "id").select(
-        "band", "key", "id", "root", "apart", "need", earlier.alias("earlier"), (F.col("root") != F.col("largest")).alias("stray")), "searched")
-    s, o = members.where("stray").alias("s"), members.alias("o")
-    possible = [F.col("s.band") == F.col("o.band"), F.col("s.key") == F.col("o.key"), F.col("s.root") != F.col("o.root"),
-                ~F.col("o.stray") | (F.col("s.id") < F.col("o.id")), F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH,
-                F.col("s.need") + F.col("o.need") <= room, ~F.arrays_overlap("s.earlier", "o.earlier")]
-    pairs = s.join(o, possible).select(F.col("s.id").alias("a"), F.col("o.id").alias("b"))
+    root, first_root = F.coalesce("root", "a"), F.coalesce("first_root", "b")
+    members = (to_first.join(roots.withColumnRenamed("id", "a"), "a", "left")
+               .join(roots.select(F.col("id").alias("b"), F.col("root").alias("first_root")), "b", "left")
+               .select("a", "b", "apart", root.alias("root"), (root != first_root).alias("stray")).distinct())
+    mixed = members.groupBy("b").agg(F.count("*").alias("texts"), F.max("stray").alias("strays")).where("strays and texts > 1")
+    both = with_both_texts(members.join(mixed.select("b"), "b"), texts).select("a", "b", "apart", "root", "stray", "left", "right")
+
+    def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+        for batch, left in text_blocks(batches, "left"):
+            right = batch.column("right").to_pylist()
+            parts = weighed_shingles([*left, *right], rarity)
+            yield batch, [(parts[x], parts[y], *edits_between(parts[y], parts[x])) for x, y in zip(left, right, strict=True)]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(COUNTERS)
+        for batch, found in edited(batches):
+            for b, (*_, edits, _) in zip(batch.column("b").to_pylist(), found, strict=True):
+                np.add.at(total, edit_counters(edits, b), 1)
+        return total.reshape(512, 512)
+
+    sharing = summed_over_rows(both, counted, (512, 512)).ravel().astype(np.float32)  # never too low for an edit
+    c = (1 - SIMILARITY) / (1 + SIMILARITY)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in edited(batches):
+            kept = []
+            for b, stray, (text, first, edits, weight) in zip(
+                    batch.column("b").to_pylist(), batch.column("stray").to_pylist(), found, strict=True):
+                texts_with = sharing[edit_counters(edits, b)]
+                order = np.argsort(texts_with, kind="stable")
+                left, whole = weight[order][::-1].cumsum()[::-1], text[1].sum(dtype=np.float64)
+                excess = weight.sum() - c * whole
+                least = excess - c * whole / SIMILARITY
+                if not stray:
+                    least = max(least, (excess + c * first[1].sum(dtype=np.float64)) / 2)
+                use = (left >= least - ROUNDING) & (texts_with[order] > 1)
+                kept.append((edits[order][use].astype(np.int64), left[use], np.full(use.sum(), excess)))
+            rows = pa.array(np.repeat(np.arange(len(kept)), [len(k[0]) for k in kept]))
+            yield pa.record_batch([*(batch.column(n).take(rows) for n in ("a", "b", "apart", "root", "stray")),
+                                   *(pa.array(np.concatenate(column)) for column in zip(*kept, strict=True))],
+                                  names=["a", "b", "apart", "root", "stray", "edit", "left", "excess"])
+
+    edits = stored(both.mapInArrow(
+        listed, "a long, b long, apart double, root long, stray boolean, edit long, left double, excess double"), "edits")
+    s, o = edits.where("stray").alias("s"), edits.alias("o")
+    possible = [F.col("s.b") == F.col("o.b"), F.col("s.edit") == F.col("o.edit"), F.col("s.root") != F.col("o.root"),
+                ~F.col("o.stray") | (F.col("s.a") < F.col("o.a")), F.abs(F.col("s.apart") - F.col("o.apart")) <= REACH,
+                F.least("s.left", "o.left") >= (F.col("s.excess") + F.col("o.excess")) / 2 - ROUNDING]
+    pairs = s.join(o, possible).select(F.least("s.a", "o.a").alias("a"), F.greatest("s.a", "o.a").alias("b")).distinct()
     links = compared(pairs, texts, rarity).where(F.col("apart") <= REACH).select("a", "b")
     if links.isEmpty():
         return roots
@@ -282,14 +322,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(signatures.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
     buckets = texts.select("id", F.posexplode("bands").alias("band", "key")).where("key <> 0")
     heads = buckets.groupBy("band", "key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(buckets.join(heads, ["band", "key"]).select("band", "key", "id", "b"), "buckets")
+    shared = stored(buckets.join(heads, ["band", "key"]).select("id", "b").distinct(), "buckets")
     ids = stored(shared.select("id").distinct(), "ids")
     # Most texts share no bucket; only the others are sent to comparisons from here on.
     source = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi"), "compared-texts")
-    to_first = compared(shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), source, rarity)
-    members = shared.join(to_first.withColumnRenamed("a", "id"), ["id", "b"], "left").select(
-        "band", "key", "id", F.coalesce("apart", F.lit(0.0)).alias("apart"))
-    roots = joined_within_buckets(members, components(to_first.where(F.col("apart") <= REACH)), source, rarity)
+    to_first = compared(shared.where("id <> b").select(F.col("id").alias("a"), "b"), source, rarity)
+    roots = joined_within_buckets(to_first, components(to_first.where(F.col("apart") <= REACH)), source, rarity)
 
     members = (signatures.select("doc_id", "digest").join(texts.select("digest", "id"), "digest")
                .join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("group_id")))

@@ -148,6 +148,25 @@ def test_near_copies_of_a_large_group_stay_together(spark):
     assert groups == {i: 0 if i < 200 else i for i in range(600)}
 
 
+def test_texts_of_a_bucket_are_compared_only_if_they_share_edits(spark, monkeypatch):
+    """Texts with three edits each, from a stock that others use too, are all about equally far apart."""
+    base, rows = prose(14, 150).split(), []
+    for i in range(200):
+        rng, words = random.Random(i), list(base)
+        for place in rng.sample(range(0, 150, 5), 3):
+            words[place] = f"edit{rng.randrange(3)}at{place}"
+        rows.append((i, " ".join(words)))
+    compared, pairs = near_duplicates.compared, []
+
+    def counted(some, texts, rarity):
+        pairs.append(some.count())
+        return compared(some, texts, rarity)
+
+    monkeypatch.setattr(near_duplicates, "compared", counted)
+    assert near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 200
+    assert len(pairs) == 2 and pairs[1] < 4000
+
+
 def test_contamination_matches_exact_containment(spark, docs, texts):
     items = [(0, texts[0][:300]), (1, prose(2, 3000)[500:700]), (2, prose(9, 40)), (3, None), (4, "word"), (4, "word")]
     got = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
