@@ -10,7 +10,7 @@ from clicklens.schemas import ACTION_SCHEMA
 from tests.conftest import spark_rows
 from tests.test_plans import plan
 
-OPERATORS = [act.dedupe_actions]
+OPERATORS = [act.dedupe_actions, act.action_quality_report]
 NOTHING = (None,) * 12
 
 
